@@ -80,3 +80,17 @@ def parts_of(ts: Column | str) -> dict[str, Column]:
 def lagged_hour(run_ts: Column | str, lag_minutes: int = 5) -> Column:
     """The hour a run refers to: its start minus a short lag, truncated to the hour."""
     return floor_hour(_c(run_ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lag_minutes)))
+
+
+def utc_epoch(ts) -> int:
+    """Epoch seconds of a datetime; a naive datetime is read as UTC."""
+    import datetime as _dt
+
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=_dt.timezone.utc)
+    return int(ts.timestamp())
+
+
+def utc_literal(ts) -> Column:
+    """A timestamp literal for a datetime, independent of the Python process's zone."""
+    return F.timestamp_seconds(F.lit(utc_epoch(ts)))

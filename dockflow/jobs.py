@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.operators import bronze, gold, quality, silver
+import datetime as dt
+
+from dockflow.operators import bronze, feeds, gold, insights, landing, quality, sequences, silver, stations, weather
 from dockflow.plans import medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER
 from dockflow.session import use_utc, work_dir
 from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table, write_hour_files
+from dockflow.sources.documents import partition_file_listing as _listing
+from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
+from dockflow.sources.manifests import manifest_problems
 from dockflow.sources.tables import read_table
 
 
@@ -179,3 +184,204 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "bronze_weather")
     append_partitioned(bronze.load_weather_hours(_documents(spark, data_dir)), path, ["ingest_date"])
     return read_partitioned(spark, path, BRONZE_WEATHER)
+
+
+# ---- landed documents -------------------------------------------------------------------
+
+LANDING_WINDOW = (dt.datetime(2026, 3, 11), dt.datetime(2026, 3, 13))
+LISTED_HOUR = dt.datetime(2026, 3, 11, 8)
+
+
+def partition_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files landed for station_status in the folder hour 2026-03-11 08, with byte lengths."""
+    year, month, day, hour = landing.hour_of(LISTED_HOUR)
+    return _listing(_documents(spark, data_dir), "station_status", year, month, day, hour)
+
+
+def landed_document_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every landed document; malformed ones are copied to a quarantine folder."""
+    use_utc(spark)
+    docs = _documents(spark, data_dir)
+    landing.malformed_documents(docs).write.mode("overwrite").parquet(work_dir(spark, "quarantine"))
+    return landing.landed_document_triage(docs)
+
+
+def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, malformed files and records per dynamic feed and folder hour."""
+    return landing.batch_audit_counts(_documents(spark, data_dir))
+
+
+def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and distinct poll minutes per dynamic feed and hour of 2026-03-11..13."""
+    use_utc(spark)
+    return landing.landing_completeness(spark, _documents(spark, data_dir), *LANDING_WINDOW)
+
+
+def static_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest parseable landed document of each static feed."""
+    return landing.static_feed_latest(_documents(spark, data_dir))
+
+
+def alerts_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct alerts naming each station per folder day."""
+    use_utc(spark)
+    return landing.alerts_by_station_day(bronze.compact_feed_hours(_documents(spark, data_dir), "system_alerts"))
+
+
+# ---- manifests and requests -------------------------------------------------------------
+
+
+def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_manifests")
+
+
+def feed_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per advertised English feed; unreadable manifests are reported to a side folder."""
+    manifests = _manifests(spark, data_dir)
+    manifest_problems(manifests).write.mode("overwrite").parquet(work_dir(spark, "manifest_problems"))
+    return _manifest_scan(manifests)
+
+
+def feed_endpoint_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grain, request path and landing prefix of every advertised feed."""
+    use_utc(spark)
+    return feeds.feed_endpoint_plan(_manifest_scan(_manifests(spark, data_dir)))
+
+
+def manifest_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds added or removed between consecutive readable manifest fetches."""
+    return feeds.manifest_feed_changes(_manifests(spark, data_dir))
+
+
+def weather_request_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric weather request path of every configured site."""
+    return feeds.weather_request_build(read_table(spark, data_dir, "weather_sites"))
+
+
+# ---- station analytics ------------------------------------------------------------------
+
+
+def station_empty_full_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.station_empty_full_polls(_silver_status(spark, data_dir))
+
+
+def station_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.station_reporting_lag(_silver_status(spark, data_dir))
+
+
+def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.stale_stations(_silver_status(spark, data_dir))
+
+
+def station_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_capacity_estimate(_silver_status(spark, data_dir))
+
+
+def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.station_day_completeness(_silver_status(spark, data_dir))
+
+
+def cross_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.cross_day_reports(_silver_status(spark, data_dir))
+
+
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_id_variants(_polls(spark, data_dir))
+
+
+def station_reports_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.station_reports_deduplicated(_silver_status(spark, data_dir))
+
+
+def station_status_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sequences.station_status_changes_only(_silver_status(spark, data_dir))
+
+
+def station_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sequences.station_outage_sessions(_silver_status(spark, data_dir))
+
+
+def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.approx_station_percentiles(_silver_status(spark, data_dir))
+
+
+def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.approx_distinct_stations_hourly(_silver_status(spark, data_dir))
+
+
+def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.hour_of_day_profile(gold.station_hourly(_silver_status(spark, data_dir)))
+
+
+def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stations.system_hourly_totals(gold.station_hourly(_silver_status(spark, data_dir)))
+
+
+def vehicle_type_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.vehicle_type_arrays(_polls(spark, data_dir))
+
+
+def vehicle_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.vehicle_type_rows(_polls(spark, data_dir))
+
+
+# ---- weather and gold analytics ---------------------------------------------------------
+
+MISSING_HOURS_SPAN = (dt.datetime(2026, 2, 20), dt.datetime(2026, 3, 11))
+
+
+def weather_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.weather_unknown_sites(_readings(spark, data_dir), read_table(spark, data_dir, "weather_sites"))
+
+
+def weather_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return weather.weather_missing_hours(
+        spark, _silver_weather(spark, data_dir), gold.NETWORK_SITE, *MISSING_HOURS_SPAN
+    )
+
+
+def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return weather.weather_daily_summary(_silver_weather(spark, data_dir))
+
+
+def rain_vs_dry_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.rain_vs_dry_availability(_hourly(spark, data_dir))
+
+
+def temperature_band_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.temperature_band_availability(_hourly(spark, data_dir))
+
+
+def weather_condition_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.weather_condition_availability(_hourly(spark, data_dir))
+
+
+def bikes_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.bikes_temperature_slope(_hourly(spark, data_dir))
+
+
+def top_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.top_stations_daily(gold.daily_station_summary(_hourly(spark, data_dir)))
+
+
+def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return insights.availability_rollup(gold.daily_station_summary(_hourly(spark, data_dir)))
