@@ -15,15 +15,18 @@ from pyspark.sql import types as T
 
 import datetime as dt
 
-from dockflow.operators import bronze, feeds, gold, insights, landing, quality, sequences, silver, stations, weather
-from dockflow.plans import medallion
-from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER
+from dockflow.operators import bronze, feeds, gold, insights, landing, merge, quality, sequences, silver, stations, weather
+from dockflow.plans import incremental, medallion
+from dockflow.streaming import hourly as hourly_stream
+from dockflow.streaming import ingest
+from dockflow.streaming import silver as silver_stream
+from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
 from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table, write_hour_files
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
-from dockflow.sources.tables import read_table
+from dockflow.sources.tables import read_table, stream_table
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,3 +388,114 @@ def top_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return insights.availability_rollup(gold.daily_station_summary(_hourly(spark, data_dir)))
+
+
+# ---- incremental tables ------------------------------------------------------------------
+
+FIRST_INCREMENTAL_DAY = dt.date(2026, 3, 1)
+BACKFILL_RANGE = (dt.datetime(2026, 3, 11), dt.datetime(2026, 3, 12))
+
+
+def silver_station_status_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver station status up to 2026-03-01, then refresh it one folder day at a time."""
+    use_utc(spark)
+    path = work_dir(spark, "silver_station_status_incremental")
+    incremental.replay_silver_station_status(spark, _polls(spark, data_dir), path, FIRST_INCREMENTAL_DAY)
+    return medallion.read_day_table(spark, path)
+
+
+def silver_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, rebuild the observation days it touches from every reading loaded so far."""
+    use_utc(spark)
+    path = work_dir(spark, "silver_weather_incremental")
+    incremental.replay_silver_weather(spark, _readings(spark, data_dir), path)
+    return medallion.read_day_table(spark, path)
+
+
+def silver_weather_ingest_day_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, replace the observation days it touches with that day's loads only."""
+    use_utc(spark)
+    path = work_dir(spark, "silver_weather_literal")
+    incremental.replay_silver_weather_literal(spark, _readings(spark, data_dir), path)
+    return medallion.read_day_table(spark, path)
+
+
+def silver_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all readings into a weather table keyed by (city_id, dt)."""
+    use_utc(spark)
+    root = work_dir(spark, "silver_weather_merge")
+    incremental.upsert_weather(spark, _readings(spark, data_dir), f"{root}/table", f"{root}/rejected")
+    return medallion.read_day_table(spark, f"{root}/table").select(*merge.WEATHER_MERGE_COLUMNS)
+
+
+def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all polls into the per-station current-state table."""
+    use_utc(spark)
+    path = work_dir(spark, "station_latest_status")
+    incremental.upsert_station_latest(spark, _polls(spark, data_dir), path)
+    return spark.read.parquet(path).select(*merge.LATEST_COLUMNS)
+
+
+def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact every landed station_status hour of 2026-03-11 in one job."""
+    use_utc(spark)
+    root = work_dir(spark, "backfill")
+    incremental.backfill_station_status(
+        spark, _documents(spark, data_dir), *BACKFILL_RANGE, f"{root}/table", f"{root}/skipped_hours"
+    )
+    return incremental.read_bronze_station_status(spark, f"{root}/table")
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hourly station-weather table with late landed polls in their own event hours."""
+    use_utc(spark)
+    path = work_dir(spark, "restated_hourly")
+    incremental.restate_hourly(
+        spark, _polls(spark, data_dir), _documents(spark, data_dir), _readings(spark, data_dir), path
+    )
+    return medallion.read_day_table(spark, path)
+
+
+# ---- streams -----------------------------------------------------------------------------
+
+
+def _document_stream_job(spark: SparkSession, data_dir: str, feed: str, schema: T.StructType) -> DataFrame:
+    use_utc(spark)
+    root = work_dir(spark, f"{feed}_stream")
+    stream = stream_table(spark, data_dir, "feed_documents", FEED_DOCUMENTS)
+    queries = ingest.start_document_ingest(stream, feed, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
+    ingest.await_all(queries)
+    return read_partitioned(spark, f"{root}/table", schema)
+
+
+def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed station_status documents into bronze, each once; malformed ones are quarantined."""
+    return _document_stream_job(spark, data_dir, "station_status", BRONZE_STATION_STATUS)
+
+
+def incremental_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed weather documents into bronze weather, each once."""
+    return _document_stream_job(spark, data_dir, "weather", BRONZE_WEATHER)
+
+
+def alert_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed alert documents into bronze alerts, each once."""
+    return _document_stream_job(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS)
+
+
+def station_status_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream station polls into the silver station table."""
+    use_utc(spark)
+    root = work_dir(spark, "silver_stream")
+    polls = stream_table(spark, data_dir, "station_polls")
+    silver_stream.start_silver_stream(polls, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return medallion.read_day_table(spark, f"{root}/table")
+
+
+def hourly_availability_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain hourly station availability from the poll stream."""
+    use_utc(spark)
+    root = work_dir(spark, "hourly_stream")
+    polls = stream_table(spark, data_dir, "station_polls")
+    hourly_stream.start_hourly_stream(polls, f"{root}/partials", f"{root}/checkpoint").awaitTermination()
+    return hourly_stream.read_hourly(spark, f"{root}/partials")

@@ -42,8 +42,11 @@ def clean_station_status(polls: DataFrame) -> DataFrame:
     )
 
 
-def clean_weather(readings: DataFrame) -> DataFrame:
-    """Flat weather rows: 26 columns, precipitation defaulted to 0."""
+def clean_weather(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat weather rows: 26 columns, precipitation defaulted to 0.
+
+    Columns named in ``keep`` (such as ``ingest_date``) are passed through after them.
+    """
     main, wind, sysc = F.col("main"), F.col("wind"), F.col("sys")
     return readings.select(
         epoch_to_timestamp("dt").alias("data_date"),
@@ -69,4 +72,5 @@ def clean_weather(readings: DataFrame) -> DataFrame:
         zero_if_null(F.col("rain").getField("3h").cast("double")).alias("rain_3h"),
         zero_if_null(F.col("snow").getField("1h").cast("double")).alias("snow_1h"),
         zero_if_null(F.col("snow").getField("3h").cast("double")).alias("snow_3h"),
+        *keep,
     )
