@@ -27,9 +27,12 @@ def flag_to_boolean(c: Column | str) -> Column:
     ``true``/``false`` are taken by name; integer text is true when non-zero,
     so ``1`` is true and ``0`` false. Anything else, and null, gives null.
     """
-    text = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    raw = F.col(c) if isinstance(c, str) else c
+    text = F.lower(F.trim(raw))
     return (
-        F.when(text == "true", F.lit(True))
+        F.when(raw == "1", F.lit(True))
+        .when(raw == "0", F.lit(False))
+        .when(text == "true", F.lit(True))
         .when(text == "false", F.lit(False))
-        .otherwise(text.try_cast("long") != 0)
+        .when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("long") != 0)
     )
