@@ -225,6 +225,11 @@ def static_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.static_feed_latest(_documents(spark, data_dir))
 
 
+def feed_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dynamic feed and folder hour: files, malformed files, records and the outcome."""
+    return bronze.hour_report(_documents(spark, data_dir), ["station_status", "system_alerts"])
+
+
 def alerts_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts naming each station per folder day."""
     use_utc(spark)

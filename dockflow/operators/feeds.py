@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.functions.clock import parts_of
 from dockflow.functions.json import is_valid_json
@@ -124,17 +125,28 @@ def endpoint_fetch(plan: DataFrame, transport, partitions: int | None = None) ->
     """Fetch every planned endpoint once and keep the body verbatim.
 
     Requests are spread over tasks by ``repartition`` and issued from each
-    task's Python worker; a failed request fails its task, which Spark retries.
-    ``plan`` needs ``endpoint``; all its columns are kept and ``body`` added.
+    task's Python worker. A request that fails gives a null ``body`` and its
+    ``error`` text, so one broken endpoint is reported instead of stopping
+    the batch. ``plan`` needs ``endpoint``; its columns are kept.
     """
     if partitions:
         plan = plan.repartition(partitions)
-    schema = plan.schema.add("body", "string")
+    schema = T.StructType(
+        plan.schema.fields + [T.StructField("body", T.StringType()), T.StructField("error", T.StringType())]
+    )
+
+    def call(path):
+        try:
+            return transport(path), None
+        except Exception as exc:  # the failure is reported per endpoint
+            return None, f"{type(exc).__name__}: {exc}"
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            results = [call(p) for p in pdf["endpoint"]]
             pdf = pdf.copy()
-            pdf["body"] = [transport(p) for p in pdf["endpoint"]]
+            pdf["body"] = [r[0] for r in results]
+            pdf["error"] = [r[1] for r in results]
             yield pdf
 
     return plan.mapInPandas(fetch, schema)
@@ -149,6 +161,7 @@ def landed_rows(fetched: DataFrame, poll_ts: F.Column, with_hour: bool) -> DataF
         F.col("name").alias("feed"),
         poll_ts.alias("poll_ts"),
         "body",
+        "error",
         parts["year"].alias("year"),
         parts["month"].alias("month"),
         parts["day"].alias("day"),
@@ -157,23 +170,31 @@ def landed_rows(fetched: DataFrame, poll_ts: F.Column, with_hour: bool) -> DataF
 
 
 def land(payloads: DataFrame, root: str, grain: str) -> None:
-    """Append landed rows under ``feed`` and zero-padded ``year/month/day[/hour]`` folders."""
+    """Append fetched payloads under ``feed`` and zero-padded ``year/month/day[/hour]`` folders.
+
+    Failed fetches (null body) are not landed.
+    """
     keys = ["feed", "year", "month", "day"] + (["hour"] if grain == "hour" else [])
-    out = payloads if grain == "hour" else payloads.drop("hour")
+    out = payloads.where(F.col("body").isNotNull())
+    out = out if grain == "hour" else out.drop("hour")
     append_partitioned(out, root, keys)
 
 
-def land_feeds(feeds: DataFrame, transport, root: str, dynamic: bool) -> DataFrame:
+def land_feeds(feeds: DataFrame, transport, root: str, dynamic: bool, staging: str) -> DataFrame:
     """Plan, fetch and land the dynamic (or static) feeds of the scanned manifests.
 
-    Returns the landed rows as planned; ``root`` receives them as Parquet.
+    Every request is issued once: fetched rows are written to ``staging``
+    first, then landed under ``root`` from there. Returns the fetch outcome
+    per endpoint (``error`` set where a request failed).
     """
     chosen = dynamic_feeds(feeds) if dynamic else static_feeds(feeds)
     plan = feed_endpoint_plan(chosen)
     fetched = endpoint_fetch(plan, transport)
     rows = landed_rows(fetched, F.date_trunc("minute", "fetched_at"), with_hour=dynamic)
-    land(rows, root, "hour" if dynamic else "day")
-    return rows
+    rows.write.mode("overwrite").parquet(staging)
+    stored = rows.sparkSession.read.parquet(staging)
+    land(stored, root, "hour" if dynamic else "day")
+    return stored
 
 
 def weather_landing_plan(sites: DataFrame, run_ts: F.Column) -> DataFrame:
@@ -188,11 +209,13 @@ def weather_landing_plan(sites: DataFrame, run_ts: F.Column) -> DataFrame:
     )
 
 
-def land_weather(sites: DataFrame, transport, run_ts: F.Column, root: str) -> DataFrame:
+def land_weather(sites: DataFrame, transport, run_ts: F.Column, root: str, staging: str) -> DataFrame:
     """Fetch current weather for every site and land each payload under its hour folder."""
     fetched = endpoint_fetch(weather_landing_plan(sites, run_ts), transport)
     rows = landed_rows(fetched, F.col("fetched_at"), with_hour=True)
-    land(rows, root, "hour")
-    return rows
+    rows.write.mode("overwrite").parquet(staging)
+    stored = rows.sparkSession.read.parquet(staging)
+    land(stored, root, "hour")
+    return stored
 
 
