@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 import datetime as dt
 
-from dockflow.operators import bronze, feeds, gold, insights, landing, merge, quality, sequences, silver, stations, weather
+from dockflow.operators import bronze, feeds, gold, insights, landing, merge, models, quality, sequences, silver, stations, weather
 from dockflow.plans import incremental, medallion
 from dockflow.streaming import hourly as hourly_stream
 from dockflow.streaming import ingest
@@ -504,3 +504,21 @@ def hourly_availability_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = stream_table(spark, data_dir, "station_polls")
     hourly_stream.start_hourly_stream(polls, f"{root}/partials", f"{root}/checkpoint").awaitTermination()
     return hourly_stream.read_hourly(spark, f"{root}/partials")
+
+
+# ---- learned summaries -------------------------------------------------------------------
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster stations by the shape of their 24-hour availability profile."""
+    use_utc(spark)
+    return models.station_profile_clusters(gold.station_hourly(_silver_status(spark, data_dir)))
+
+
+def next_hour_availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each station's mean bikes for the hour after its latest report hour."""
+    use_utc(spark)
+    features = models.forecast_features(
+        gold.station_hourly(_silver_status(spark, data_dir)), gold.site_weather_hourly(_silver_weather(spark, data_dir))
+    )
+    return models.next_hour_forecast(features)
