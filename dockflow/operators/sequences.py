@@ -40,12 +40,16 @@ def station_status_changes_only(silver: DataFrame) -> DataFrame:
     ]
     state = F.struct("reported_at", *CHANGE_VALUES)
     w = Window.partitionBy("station_id", "seg").orderBy(*order)
-    marked = rows.select(
-        "*",
-        F.lag(state).over(w).alias("prev_in_seg"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
+    marked = rows.select("*", F.lag(state).over(w).alias("prev_in_seg"))
+    # The last row of each segment in the same order: struct comparison is
+    # field by field with nulls first, matching the window order above.
+    ordered_state = F.struct(
+        "reported_at", "bikes_available", "docks_available", "ebikes_available",
+        "is_installed", "is_renting", "is_returning",
+    )
+    tails = rows.groupBy("station_id", "seg").agg(F.max(ordered_state).alias("t")).select(
+        "station_id", "seg", F.struct(*[F.col("t").getField(c).alias(c) for c in ["reported_at", *CHANGE_VALUES]]).alias("tail")
     )
-    tails = marked.where("is_last").select("station_id", "seg", state.alias("tail"))
     prev_tail = tails.select(
         "station_id", "seg", F.lag("tail").over(Window.partitionBy("station_id").orderBy("seg")).alias("prev_tail")
     )
