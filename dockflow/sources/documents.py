@@ -91,3 +91,11 @@ def read_weather_hour(
         .json(folder)
         .withColumns({"year": F.lit(year), "month": F.lit(month), "day": F.lit(day), "hour": F.lit(hour)})
     )
+
+
+def union_snapshots(*frames: DataFrame) -> DataFrame:
+    """Stack snapshots by column name: duplicates stay, absent columns become null, numbers widen."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
