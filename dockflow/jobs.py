@@ -270,77 +270,93 @@ def weather_request_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_empty_full_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls per station and report day with no bikes or no free docks."""
     use_utc(spark)
     return stations.station_empty_full_polls(_silver_status(spark, data_dir))
 
 
 def station_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old station reports were when polled, per station and folder day."""
     use_utc(spark)
     return stations.station_reporting_lag(_silver_status(spark, data_dir))
 
 
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose latest report is more than a day before the end of the newest polled hour."""
     use_utc(spark)
     return stations.stale_stations(_silver_status(spark, data_dir))
 
 
 def station_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's dock capacity: the largest sum of bikes and docks, available and disabled."""
     return stations.station_capacity_estimate(_silver_status(spark, data_dir))
 
 
 def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with a report, polls and distinct reports per station and report day."""
     use_utc(spark)
     return stations.station_day_completeness(_silver_status(spark, data_dir))
 
 
 def cross_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder day, polls whose report falls on another day or has no time."""
     use_utc(spark)
     return stations.cross_day_reports(_silver_status(spark, data_dir))
 
 
 def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids that differ only in case or surrounding white space."""
     return stations.station_id_variants(_polls(spark, data_dir))
 
 
 def station_reports_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated polls of one station report collapsed, with their count and first poll hour."""
     use_utc(spark)
     return stations.station_reports_deduplicated(_silver_status(spark, data_dir))
 
 
 def station_status_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, only the reports whose availability or flags changed."""
     use_utc(spark)
     return sequences.station_status_changes_only(_silver_status(spark, data_dir))
 
 
 def station_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, periods with renting off, from the first such report to the next renting one."""
     use_utc(spark)
     return sequences.station_outage_sessions(_silver_status(spark, data_dir))
 
 
 def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of bikes available per station."""
     return stations.approx_station_percentiles(_silver_status(spark, data_dir))
 
 
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per report hour."""
     use_utc(spark)
     return stations.approx_distinct_stations_hourly(_silver_status(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC hour of day, statistics of hourly mean bikes."""
     use_utc(spark)
     return stations.hour_of_day_profile(gold.station_hourly(_silver_status(spark, data_dir)))
 
 
 def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide stations reporting and summed hourly means, per hour."""
     use_utc(spark)
     return stations.system_hourly_totals(gold.station_hourly(_silver_status(spark, data_dir)))
 
 
 def vehicle_type_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll, parallel arrays of per-type vehicle counts and ids."""
     return stations.vehicle_type_arrays(_polls(spark, data_dir))
 
 
 def vehicle_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle type per poll."""
     return stations.vehicle_type_rows(_polls(spark, data_dir))
 
 
@@ -350,10 +366,12 @@ MISSING_HOURS_SPAN = (dt.datetime(2026, 2, 20), dt.datetime(2026, 3, 11))
 
 
 def weather_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per site id that is missing or not configured."""
     return weather.weather_unknown_sites(_readings(spark, data_dir), read_table(spark, data_dir, "weather_sites"))
 
 
 def weather_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the network site from 2026-02-20 to 2026-03-11 with no reading or several."""
     use_utc(spark)
     return weather.weather_missing_hours(
         spark, _silver_weather(spark, data_dir), gold.NETWORK_SITE, *MISSING_HOURS_SPAN
@@ -361,36 +379,43 @@ def weather_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and observation day, distinct readings summarised."""
     use_utc(spark)
     return weather.weather_daily_summary(_silver_weather(spark, data_dir))
 
 
 def rain_vs_dry_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, mean hourly bikes in rainy versus dry hours."""
     use_utc(spark)
     return insights.rain_vs_dry_availability(_hourly(spark, data_dir))
 
 
 def temperature_band_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly bikes per five-degree temperature band."""
     use_utc(spark)
     return insights.temperature_band_availability(_hourly(spark, data_dir))
 
 
 def weather_condition_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly bikes and e-bikes per primary weather condition."""
     use_utc(spark)
     return insights.weather_condition_availability(_hourly(spark, data_dir))
 
 
 def bikes_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the least-squares line of hourly mean bikes against temperature."""
     use_utc(spark)
     return insights.bikes_temperature_slope(_hourly(spark, data_dir))
 
 
 def top_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations with the highest daily mean bikes, per day."""
     use_utc(spark)
     return insights.top_stations_daily(gold.daily_station_summary(_hourly(spark, data_dir)))
 
 
 def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries rolled up to days and a grand total."""
     use_utc(spark)
     return insights.availability_rollup(gold.daily_station_summary(_hourly(spark, data_dir)))
 
