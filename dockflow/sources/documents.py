@@ -14,6 +14,16 @@ from pyspark.sql import types as T
 
 from dockflow.schemas import FOLDER_COLUMNS
 
+__all__ = [
+    "documents_of_feed",
+    "hour_filter",
+    "list_folder_files",
+    "partition_file_listing",
+    "read_json_documents",
+    "read_weather_hour",
+    "union_snapshots",
+]
+
 
 def documents_of_feed(docs: DataFrame, feed: str | list[str]) -> DataFrame:
     """Documents of one feed, or of several."""
@@ -43,6 +53,20 @@ def partition_file_listing(
     )
 
 
+def list_folder_files(
+    spark: SparkSession, root: str, feed: str, year: str, month: str, day: str, hour: str | None = None
+) -> DataFrame:
+    """Files under one feed's folder hour (or day) of a landing folder, with their sizes.
+
+    Only the one folder is listed and file contents are never read.
+    """
+    folder = f"{root.rstrip('/')}/{feed}/year={year}/month={month}/day={day}"
+    if hour is not None:
+        folder += f"/hour={hour}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", "length")
+
+
 def read_json_documents(
     spark: SparkSession, root: str, feed: str | None = None, glob: str = "*.json"
 ) -> DataFrame:

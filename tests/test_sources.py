@@ -14,7 +14,7 @@ from dockflow.functions.nested import flatten
 from dockflow.operators import bronze
 from dockflow.schemas import WEATHER_DOCUMENT
 from dockflow.sinks.tables import read_partitioned, register_table, write_hour_files
-from dockflow.sources.documents import read_json_documents, read_weather_hour, union_snapshots
+from dockflow.sources.documents import list_folder_files, read_json_documents, read_weather_hour, union_snapshots
 
 
 def _write(root, rel, text):
@@ -73,3 +73,13 @@ def test_flatten_and_union(spark):
 def test_lagged_hour(spark):
     got = spark.range(1).select(lagged_hour(F.lit("2026-03-11 09:03:00").cast("timestamp")).alias("h")).first().h
     assert str(got) == "2026-03-11 08:00:00"
+
+
+def test_folder_listing_reads_one_hour_only(spark, scratch):
+    base = "dynamic/station_status/year=2026/month=03/day=11"
+    _write(scratch, f"{base}/hour=08/station_status_20260311_080000_a.json", "{}")
+    _write(scratch, f"{base}/hour=08/station_status_20260311_080100_b.json", "{\"data\": null}")
+    _write(scratch, f"{base}/hour=09/station_status_20260311_090000_c.json", "{}")
+    rows = list_folder_files(spark, scratch + "/dynamic", "station_status", "2026", "03", "11", "08").collect()
+    assert sorted(os.path.basename(r.path) for r in rows) == ["station_status_20260311_080000_a.json", "station_status_20260311_080100_b.json"]
+    assert sorted(r.length for r in rows) == [2, 14]
