@@ -82,7 +82,8 @@ def upsert_weather(spark: SparkSession, readings: DataFrame, path: str, rejected
         touched = broadcast_if_small(with_part_day(batch, "data_date").select(PART_DAY).distinct())
         state = spark.read.parquet(path).join(touched, PART_DAY, "left_semi").drop(PART_DAY)
     merged, rejected = merge_weather(state, batch)
-    merged = stage(merged, spark, "weather-merge")
+    if state is not None:
+        merged = stage(merged, spark, "weather-merge")
     overwrite_partitions(with_part_day(merged, "data_date"), path, [PART_DAY])
     rejected.write.mode("append").parquet(rejected_path)
 
@@ -91,10 +92,13 @@ def upsert_station_latest(spark: SparkSession, polls: DataFrame, path: str) -> N
     """Merge bronze polls into the per-station current-state table.
 
     The state has one row per station, so it is rewritten whole: stored state
-    and new polls are reduced together, staged, then swapped in.
+    and new polls are reduced together, staged (when a stored state is being
+    replaced), then swapped in.
     """
     state = spark.read.parquet(path) if medallion.table_exists(spark, path) else None
-    merged = stage(merge_station_latest(state, clean_station_status(polls)), spark, "station-latest")
+    merged = merge_station_latest(state, clean_station_status(polls))
+    if state is not None:
+        merged = stage(merged, spark, "station-latest")
     replace_table(merged, path)
 
 
