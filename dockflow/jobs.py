@@ -230,6 +230,11 @@ def feed_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.hour_report(_documents(spark, data_dir), ["station_status", "system_alerts"])
 
 
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads landed more than once under different names, per feed."""
+    return landing.duplicate_landings(_documents(spark, data_dir))
+
+
 def alerts_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts naming each station per folder day."""
     use_utc(spark)
@@ -370,6 +375,11 @@ def weather_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_unknown_sites(_readings(spark, data_dir), read_table(spark, data_dir, "weather_sites"))
 
 
+def weather_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of one site and time loaded more than once."""
+    return weather.weather_reloads(_readings(spark, data_dir))
+
+
 def weather_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of the network site from 2026-02-20 to 2026-03-11 with no reading or several."""
     use_utc(spark)

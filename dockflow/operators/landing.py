@@ -121,3 +121,22 @@ def hour_of(ts: dt.datetime) -> tuple[str, str, str, str]:
     """Folder text of a UTC hour."""
     return f"{ts.year:04d}", f"{ts.month:02d}", f"{ts.day:02d}", f"{ts.hour:02d}"
 
+
+
+def duplicate_landings(docs: DataFrame) -> DataFrame:
+    """Payloads landed more than once for one feed, identified by the SHA-256 of the body.
+
+    Copies are counted and summarised by their first and last name and poll
+    time, so a payload repeated many times still gives one bounded row.
+    """
+    return (
+        docs.groupBy("feed", F.sha2("body", 256).alias("body_sha256"))
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.min("object_name").alias("first_object_name"),
+            F.max("object_name").alias("last_object_name"),
+            F.min("poll_ts").alias("first_poll_ts"),
+            F.max("poll_ts").alias("last_poll_ts"),
+        )
+        .where(F.col("n_copies") > 1)
+    )

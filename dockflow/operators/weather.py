@@ -59,3 +59,18 @@ def weather_daily_summary(silver_weather: DataFrame) -> DataFrame:
             F.count_if(F.col("rain_1h") > 0).alias("n_rainy"),
         )
     )
+
+
+def weather_reloads(readings: DataFrame) -> DataFrame:
+    """Readings of one site and observation time loaded more than once, with their load days."""
+    return (
+        readings.where(F.col("id").isNotNull() & F.col("dt").isNotNull())
+        .groupBy(F.col("id").alias("city_id"), "dt")
+        .agg(
+            F.count(F.lit(1)).alias("n_loads"),
+            F.countDistinct("ingest_date").alias("n_load_days"),
+            F.min("ingest_date").alias("first_ingest_date"),
+            F.max("ingest_date").alias("last_ingest_date"),
+        )
+        .where(F.col("n_loads") > 1)
+    )
