@@ -35,15 +35,16 @@ def write_day_clustered(
 ) -> None:
     """Partition by the UTC day of ``ts_col`` and sort rows by ``cluster_by`` within each file.
 
-    Rows are balanced on (day, clustering key), so one day is written by as
-    many tasks as its size needs, and each file holds whole keys in sorted
-    order. ``mode="overwrite"`` replaces the whole table;
+    Rows are balanced on the day: adaptive execution writes a normal day as
+    one file and splits an oversized day over as many tasks as its size
+    needs; each file is sorted by the clustering key, so Parquet min/max
+    statistics skip files and row groups. ``mode="overwrite"`` replaces the whole table;
     ``mode="partitions"`` replaces only the days present in ``df``;
     ``mode="append"`` adds files.
     """
     out = (
         with_part_day(df, ts_col)
-        .hint("rebalance", PART_DAY, *cluster_by)
+        .hint("rebalance", PART_DAY)
         .sortWithinPartitions(PART_DAY, *cluster_by)
     )
     writer = out.write.partitionBy(PART_DAY)
