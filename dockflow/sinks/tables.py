@@ -12,7 +12,6 @@ hot day or hour never lands on a single task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.functions.clock import day_of
