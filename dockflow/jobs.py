@@ -280,6 +280,12 @@ def station_empty_full_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_empty_full_polls(_silver_status(spark, data_dir))
 
 
+def station_hour_empty_full_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of polls with no bikes or no free docks per station and hour of day."""
+    use_utc(spark)
+    return stations.station_hour_empty_full_share(_silver_status(spark, data_dir))
+
+
 def station_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old station reports were when polled, per station and folder day."""
     use_utc(spark)
@@ -418,6 +424,12 @@ def bikes_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.bikes_temperature_slope(_hourly(spark, data_dir))
 
 
+def weather_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, station-hours with and without a weather reading, and rows doubled by repeated readings."""
+    use_utc(spark)
+    return insights.weather_join_coverage(_hourly(spark, data_dir))
+
+
 def top_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations with the highest daily mean bikes, per day."""
     use_utc(spark)

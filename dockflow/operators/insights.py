@@ -113,3 +113,29 @@ def bikes_temperature_slope(hourly: DataFrame) -> DataFrame:
         slope.alias("slope"),
         (F.col("mean_b") - slope * F.col("mean_t")).alias("intercept"),
     )
+
+
+def weather_join_coverage(hourly: DataFrame) -> DataFrame:
+    """Per UTC day: station-hours, how many found a weather reading, and how many rows an hour doubled.
+
+    A matched row always has ``rain_1h`` (0 when dry); rows beyond the first
+    for one (hour, station) come from an hour with several readings.
+    """
+    keyed = hourly.groupBy("data_hour", "station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rain_1h").alias("matched")
+    )
+    return (
+        keyed.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("data_hour") / 86400).cast("int")).alias("data_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_station_hours"),
+            F.count_if(F.col("matched") > 0).alias("n_with_weather"),
+            F.sum(F.col("n") - 1).alias("n_extra_rows"),
+        )
+        .select(
+            "data_date",
+            "n_station_hours",
+            "n_with_weather",
+            (F.col("n_station_hours") - F.col("n_with_weather")).alias("n_without_weather"),
+            F.col("n_extra_rows").cast("long").alias("n_extra_rows"),
+        )
+    )

@@ -35,6 +35,30 @@ def station_empty_full_polls(silver: DataFrame) -> DataFrame:
     )
 
 
+def station_hour_empty_full_share(silver: DataFrame) -> DataFrame:
+    """Per station and UTC hour of day: the share of polls with no bikes and with no free docks.
+
+    High shares mark where and when bikes or docks run out, the places a
+    rebalancing crew is needed. Null counts are neither empty nor full.
+    """
+    return (
+        _reported(silver)
+        .groupBy("station_id", hour_of_day("reported_at").alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_polls"),
+            F.count_if(F.col("bikes_available") == 0).alias("n_empty"),
+            F.count_if(F.col("docks_available") == 0).alias("n_full"),
+        )
+        .select(
+            "station_id",
+            "hour_of_day",
+            "n_polls",
+            (F.col("n_empty") / F.col("n_polls")).alias("empty_share"),
+            (F.col("n_full") / F.col("n_polls")).alias("full_share"),
+        )
+    )
+
+
 def station_reporting_lag(silver: DataFrame, stale_after_seconds: int = 3600) -> DataFrame:
     """Per station and folder day: how old reports were when polled, and how many were stale."""
     age = F.unix_seconds(poll_hour()) - F.unix_seconds("reported_at")
