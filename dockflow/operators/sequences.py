@@ -47,7 +47,7 @@ def station_status_changes_only(silver: DataFrame) -> DataFrame:
         "reported_at", "bikes_available", "docks_available", "ebikes_available",
         "is_installed", "is_renting", "is_returning",
     )
-    tails = rows.groupBy("station_id", "seg").agg(F.max(ordered_state).alias("t")).select(
+    tails = marked.groupBy("station_id", "seg").agg(F.max(ordered_state).alias("t")).select(
         "station_id", "seg", F.struct(*[F.col("t").getField(c).alias(c) for c in ["reported_at", *CHANGE_VALUES]]).alias("tail")
     )
     prev_tail = tails.select(
@@ -90,13 +90,18 @@ def station_outage_sessions(silver: DataFrame) -> DataFrame:
         .withColumn("seg", day_of("reported_at"))
     )
     renting_at = F.when(F.col("is_renting"), F.col("reported_at"))
-    following = (
-        Window.partitionBy("station_id", "seg")
-        .orderBy("reported_at", "is_renting")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    in_seg = Window.partitionBy("station_id", "seg").orderBy("reported_at", "is_renting")
+    following = in_seg.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole_seg = in_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = rows.select(
+        "*",
+        F.min(renting_at).over(following).alias("next_in_seg"),
+        F.min(renting_at).over(whole_seg).alias("first_renting"),
     )
-    marked = rows.withColumn("next_in_seg", F.min(renting_at).over(following)).where(~F.col("is_renting"))
-    segs = rows.groupBy("station_id", "seg").agg(F.min(renting_at).alias("first_renting"))
+    # Both branches start from the same windowed rows, so the shuffle that
+    # feeds the window is computed once and reused.
+    marked = windowed.where(~F.col("is_renting"))
+    segs = windowed.groupBy("station_id", "seg").agg(F.min("first_renting").alias("first_renting"))
     later = Window.partitionBy("station_id").orderBy("seg").rowsBetween(1, Window.unboundedFollowing)
     next_after = segs.select("station_id", "seg", F.min("first_renting").over(later).alias("next_after"))
     ended = marked.join(next_after, ["station_id", "seg"], "left").withColumn(
