@@ -7,7 +7,7 @@ WITH scan AS (
         FROM feed_manifests WHERE json_valid(body)
     )
 ),
-timed AS (SELECT *, date_trunc('minute', fetched_at) AS t, name IN ('station_status', 'system_alerts') AS dyn FROM scan)
+timed AS (SELECT *, date_trunc('minute', fetched_at AT TIME ZONE 'UTC') AS t, name IN ('station_status', 'system_alerts') AS dyn FROM scan)
 SELECT system_id, fetched_at, name,
        CASE WHEN dyn THEN 'hour' ELSE 'day' END AS grain,
        regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS endpoint,
