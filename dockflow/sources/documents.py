@@ -21,6 +21,7 @@ __all__ = [
     "partition_file_listing",
     "read_json_documents",
     "read_weather_hour",
+    "stream_json_documents",
     "union_snapshots",
 ]
 
@@ -84,19 +85,42 @@ def read_json_documents(
         .load(root)
         .select("path", "content")
     )
-    rel = F.regexp_extract("path", r"((raw-data|processed-data)/.*)$", 1)
-    name = F.when(rel != "", rel).otherwise(F.col("path"))
-    out = files.select(
-        name.alias("object_name"),
-        (F.lit(feed) if feed else F.regexp_extract("path", r"/([^/=]+)/year=", 1)).alias("feed"),
-        F.to_timestamp(F.regexp_extract("path", r"_(\d{8}_\d{6})_[^/]*$", 1), "yyyyMMdd_HHmmss").alias("poll_ts"),
-        F.col("content").cast("string").alias("body"),
-        *[
-            F.nullif(F.regexp_extract("path", rf"/{k}=([^/]+)/", 1), F.lit("")).alias(k)
-            for k in FOLDER_COLUMNS
-        ],
+    out = _rows_from_paths(files, F.col("path"), F.col("content").cast("string"), feed)
+    return out.withColumn(
+        "feed", F.when(F.col("object_name").contains("weather-data/"), F.lit("weather")).otherwise(F.col("feed"))
     )
-    return out.withColumn("feed", F.when(F.col("object_name").contains("weather-data/"), F.lit("weather")).otherwise(F.col("feed")))
+
+
+def _rows_from_paths(df: DataFrame, path_col: F.Column, body_col: F.Column, feed: str | None) -> DataFrame:
+    rel = F.regexp_extract(path_col, r"((raw-data|processed-data)/.*)$", 1)
+    return df.select(
+        F.when(rel != "", rel).otherwise(path_col).alias("object_name"),
+        (F.lit(feed) if feed else F.regexp_extract(path_col, r"/([^/=]+)/year=", 1)).alias("feed"),
+        F.to_timestamp(F.regexp_extract(path_col, r"_(\d{8}_\d{6})_[^/]*$", 1), "yyyyMMdd_HHmmss").alias("poll_ts"),
+        body_col.alias("body"),
+        *[F.nullif(F.regexp_extract(path_col, rf"/{k}=([^/]+)/", 1), F.lit("")).alias(k) for k in FOLDER_COLUMNS],
+    )
+
+
+def stream_json_documents(
+    spark: SparkSession, root: str, feed: str, glob: str = "*.json", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A file stream of one feed's landing folder as landed-document rows.
+
+    Each new file is read whole (pretty-printed documents parse, a truncated
+    one is caught by validation downstream) and taken exactly once, tracked by
+    the checkpoint of the query that consumes the stream.
+    """
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(root)
+    return _rows_from_paths(files, F.col("_metadata.file_path"), F.col("value"), feed)
 
 
 def read_weather_hour(

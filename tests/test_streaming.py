@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from dockflow.operators import bronze, gold, silver
 from dockflow.schemas import BRONZE_STATION_STATUS, FEED_DOCUMENTS
 from dockflow.sinks.tables import read_partitioned
+from dockflow.sources.documents import stream_json_documents
 from dockflow.sources.tables import read_table, stream_table
 from dockflow.streaming import hourly, ingest
 from dockflow.streaming import silver as silver_stream
@@ -62,3 +64,34 @@ def test_silver_and_hourly_streams_equal_batch(spark, small_dir, scratch):
     got = hourly.read_hourly(spark, partials)
     assert _rows(got) == _rows(want.select(*got.columns))
     assert len(spark.read.parquet(partials).select("batch_id").distinct().collect()) == 2
+
+
+def test_ingest_from_a_folder_of_json_files(spark, scratch):
+    landing_dir = os.path.join(scratch, "raw-data", "gbfs-data", "dynamic", "station_status")
+    hour = os.path.join(landing_dir, "year=2026", "month=03", "day=11", "hour=08")
+    os.makedirs(hour)
+    station = {"station_id": "S1", "last_reported": 1773216000, "num_bikes_available": 4, "is_renting": 1}
+
+    def land(name, text):
+        with open(os.path.join(hour, name), "w") as fh:
+            fh.write(text)
+
+    land("station_status_20260311_080000_a.json", json.dumps({"data": {"stations": [station]}}, indent=2))
+    # made up for the test: a truncated landing
+    land("station_status_20260311_080100_b.json", '{"data": {"stations": [')
+    out, quarantine, ck = (os.path.join(scratch, x) for x in ("table", "quarantine", "ck"))
+
+    def run():
+        stream = stream_json_documents(spark, landing_dir, "station_status")
+        ingest.await_all(ingest.start_document_ingest(stream, "station_status", out, quarantine, ck))
+
+    run()
+    land("station_status_20260311_080200_c.json", json.dumps({"data": {"stations": [station, station]}}))
+    run()
+    run()
+    rows = read_partitioned(spark, out, BRONZE_STATION_STATUS).collect()
+    assert len(rows) == 3 and {(r.station_id, r.hour, r.is_renting) for r in rows} == {("S1", "08", "1")}
+    bad = spark.read.parquet(quarantine).collect()
+    assert [r.object_name for r in bad] == [
+        "raw-data/gbfs-data/dynamic/station_status/year=2026/month=03/day=11/hour=08/station_status_20260311_080100_b.json"
+    ]
