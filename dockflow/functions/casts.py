@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 
 def round_to_long(c: Column | str) -> Column:
-    """Round half away from zero, then cast to long: 2.5 -> 3, -2.5 -> -3, null stays null."""
-    return F.round(F.col(c) if isinstance(c, str) else c, 0).cast("long")
+    """Round half away from zero, then cast to long: 2.5 -> 3, -2.5 -> -3, null stays null.
+
+    The fraction ``|x| - floor(|x|)`` is exact in double arithmetic, so the
+    result equals decimal half-up rounding of the stored value while staying
+    in cheap double operations.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    magnitude = F.abs(x)
+    whole = F.floor(magnitude)
+    rounded = whole + F.when(magnitude - whole >= 0.5, F.lit(1)).otherwise(F.lit(0))
+    return F.when(x < 0, -rounded).otherwise(rounded).cast("long")
 
 
 def text_to_long(c: Column | str) -> Column:
