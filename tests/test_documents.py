@@ -75,3 +75,20 @@ def test_triage_and_audit(spark):
     assert audit == {"08": (6, 0, 3), "09": (2, 1, 1)}
     report = {r.hour: r.status for r in bronze.hour_report(docs(spark), ["station_status"]).collect()}
     assert report == {"08": "ok", "09": "failed"}
+
+
+def test_recompacting_an_hour_takes_a_late_file_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from dockflow.plans.incremental import read_bronze_station_status
+    from dockflow.sinks.tables import write_hour_files
+
+    table = f"{scratch}/bronze"
+    hour8 = ("2026", "03", "11", "08")
+    first = [document("a8", "station_status", status_body([STATION]), hour8)]
+    late = first + [document("z8", "station_status", status_body([dict(STATION, station_id="S9")]), hour8)]
+    keys = ["feed", "year", "month", "day", "hour"]
+    for batch in (first, late, late):
+        rows = bronze.compact_feed_hours(documents_df(spark, batch), "station_status")
+        write_hour_files(rows.withColumn("feed", F.lit("station_status")), table, keys)
+    assert sorted(r.station_id for r in read_bronze_station_status(spark, table).collect()) == ["S1", "S9"]
