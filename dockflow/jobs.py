@@ -10,19 +10,18 @@ read back. Every job pins the session clock to UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import datetime as dt
 
 from dockflow.operators import bronze, feeds, gold, insights, landing, merge, models, quality, sequences, silver, stations, weather
-from dockflow.plans import incremental, medallion
+from dockflow.plans import compaction, incremental, medallion
 from dockflow.streaming import hourly as hourly_stream
 from dockflow.streaming import ingest
 from dockflow.streaming import silver as silver_stream
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table, write_hour_files
+from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -159,10 +158,7 @@ _DYNAMIC_KEYS = ["feed", "year", "month", "day", "hour"]
 def _compact(spark: SparkSession, data_dir: str, feed: str, schema) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, f"bronze_{feed}")
-    docs = _documents(spark, data_dir)
-    rows = bronze.compact_feed_hours(docs, feed)
-    write_hour_files(rows.withColumn("feed", F.lit(feed)), f"{root}/table", _DYNAMIC_KEYS)
-    replace_table(bronze.hour_report(docs, [feed]).coalesce(1), f"{root}/hour_report")
+    compaction.compact_hours(spark, _documents(spark, data_dir), feed, f"{root}/table", f"{root}/hour_report")
     table = read_partitioned(spark, f"{root}/table", _with_feed(schema))
     return table.where(table.feed == feed).drop("feed")
 

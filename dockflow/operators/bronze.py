@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.functions.clock import folder_day
 from dockflow.functions.json import is_valid_json
@@ -67,6 +68,27 @@ def compact_feed_hours(docs: DataFrame, feed: str) -> DataFrame:
     return explode_records(mine, feed).join(bad, FOLDER_COLUMNS, "left_anti")
 
 
+def parsed_with_markers(docs: DataFrame, feed: str) -> DataFrame:
+    """Parse each document once into its records plus one marker row per document.
+
+    Every document yields a marker row (``pos`` 0, no record) that carries
+    its validity and record count, followed by one row per record (``pos``
+    1, 2, ...). Hour checks and reports can then be read off the marker rows
+    without parsing the bodies again.
+    """
+    key = RECORD_KEYS[feed]
+    record_list = T.ArrayType(RECORD_SCHEMAS[feed])
+    valid = is_valid_json("body")
+    recs = F.when(valid, F.from_json("body", envelope(feed)).getField("data").getField(key))
+    marker = F.array(F.lit(None).cast(RECORD_SCHEMAS[feed]))
+    return documents_of_feed(docs, feed).select(
+        *FOLDER_COLUMNS,
+        valid.alias("is_json"),
+        F.coalesce(F.size(recs), F.lit(0)).cast("long").alias("n_records"),
+        F.posexplode(F.concat(marker, F.coalesce(recs, F.array().cast(record_list)))).alias("pos", "r"),
+    )
+
+
 def compact_documents(docs: DataFrame, feed: str) -> DataFrame:
     """Bronze rows of each valid document, judged one document at a time (streaming ingest)."""
     return explode_records(documents_of_feed(docs, feed), feed)

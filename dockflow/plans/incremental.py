@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.functions.clock import folder_day, folder_hour, utc_literal
-from dockflow.operators.bronze import compact_feed_hours, hour_report
+from dockflow.operators.bronze import compact_feed_hours
 from dockflow.operators.gold import NETWORK_SITE, station_weather_hourly
 from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.merge import merge_station_latest, merge_weather
 from dockflow.operators.silver import clean_station_status, clean_weather
 from dockflow.plans import medallion
-from dockflow.schemas import BRONZE_STATION_STATUS, FOLDER_COLUMNS
+from dockflow.plans.compaction import compact_hours
+from dockflow.schemas import BRONZE_STATION_STATUS
 from dockflow.sinks.tables import (
     PART_DAY,
     overwrite_partitions,
@@ -29,7 +30,6 @@ from dockflow.sinks.tables import (
     replace_table,
     stage,
     with_part_day,
-    write_hour_files,
 )
 from dockflow.sources.documents import documents_of_feed
 
@@ -125,14 +125,13 @@ def backfill_station_status(
 ) -> None:
     """Compact every landed station_status hour in ``[start, end)`` in one job.
 
-    Non-empty hours are replaced in one dynamic-overwrite write; hours outside
-    the range are neither read nor changed. Skipped hours (empty or failed on
-    malformed JSON) are written to ``report``.
+    Every body is parsed once. Non-empty hours are replaced in one
+    dynamic-overwrite write; hours outside the range are neither read nor
+    changed. Skipped hours (empty or failed on malformed JSON) are written to
+    ``report``.
     """
     in_range = documents_of_feed(docs, "station_status").where(_hour_range(start, end))
-    rows = compact_feed_hours(in_range, "station_status").withColumn("feed", F.lit("station_status"))
-    write_hour_files(rows, table, ["feed", *FOLDER_COLUMNS])
-    hours = hour_report(in_range, ["station_status"])
+    hours = compact_hours(spark, in_range, "station_status", table, f"{report}-all")
     replace_table(hours.where(F.col("status") != "ok").coalesce(1), report)
 
 

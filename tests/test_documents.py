@@ -92,3 +92,19 @@ def test_recompacting_an_hour_takes_a_late_file_once(spark, scratch):
         rows = bronze.compact_feed_hours(documents_df(spark, batch), "station_status")
         write_hour_files(rows.withColumn("feed", F.lit("station_status")), table, keys)
     assert sorted(r.station_id for r in read_bronze_station_status(spark, table).collect()) == ["S1", "S9"]
+
+
+def test_single_parse_compaction_equals_the_operators(spark, mid_dir, scratch):
+    from dockflow.plans.compaction import compact_hours
+    from dockflow.plans.incremental import read_bronze_station_status
+    from dockflow.sources.tables import read_table
+    from tests.compare import norm
+
+    docs = read_table(spark, mid_dir, "feed_documents")
+    report = compact_hours(spark, docs, "station_status", f"{scratch}/t", f"{scratch}/r")
+    rows = lambda df: sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+    stored = read_bronze_station_status(spark, f"{scratch}/t")
+    want = bronze.compact_feed_hours(docs, "station_status")
+    assert rows(stored) == rows(want.select(*stored.columns))
+    lazy = bronze.hour_report(docs, ["station_status"])
+    assert rows(report) == rows(lazy.select(*report.columns))
