@@ -17,15 +17,13 @@ def url_path(url: Column | str) -> Column:
     return F.try_parse_url(u, F.lit("PATH"))
 
 
-def object_prefix(
-    root: Column, name: Column, ts: Column, with_hour: Column | bool, name_folder: bool = True
-) -> Column:
+def object_prefix(root: Column, name: Column, ts: Column, with_hour: bool, name_folder: bool = True) -> Column:
     """``<root>/<name>/year=YYYY/month=MM/day=DD[/hour=HH]/<name>_YYYYMMDD_HHMMSS_``.
 
-    With ``name_folder=False`` the ``<name>/`` folder level is left out.
+    ``with_hour`` adds the hour folder (hourly feeds); ``name_folder=False``
+    leaves out the ``<name>/`` folder level.
     """
-    hour_part = F.concat(F.lit("/hour="), F.date_format(ts, "HH"))
-    hour = hour_part if with_hour is True else (F.lit("") if with_hour is False else F.when(with_hour, hour_part).otherwise(F.lit("")))
+    hour = F.concat(F.lit("/hour="), F.date_format(ts, "HH")) if with_hour else F.lit("")
     folder = F.concat(F.lit("/"), name) if name_folder else F.lit("")
     return F.concat(
         root,

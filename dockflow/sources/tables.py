@@ -42,7 +42,9 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    remote = "://" in path and not path.startswith("file:")
+    if remote or os.path.isdir(path):
+        # A folder of files (local or on shared storage) is watched as it is.
         return reader.parquet(path)
     folder, file_name = os.path.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
