@@ -9,16 +9,26 @@ read back. Every job pins the session clock to UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-import datetime as dt
-
-from dockflow.operators import bronze, feeds, gold, insights, landing, merge, models, quality, sequences, silver, stations, weather
+from dockflow.operators import (
+    bronze,
+    feeds,
+    gold,
+    insights,
+    landing,
+    merge,
+    models,
+    quality,
+    sequences,
+    silver,
+    stations,
+    weather,
+)
 from dockflow.plans import compaction, incremental, medallion
-from dockflow.streaming import hourly as hourly_stream
-from dockflow.streaming import ingest
-from dockflow.streaming import silver as silver_stream
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
 from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table
@@ -26,6 +36,9 @@ from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
 from dockflow.sources.tables import read_table, stream_table
+from dockflow.streaming import hourly as hourly_stream
+from dockflow.streaming import ingest
+from dockflow.streaming import silver as silver_stream
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
