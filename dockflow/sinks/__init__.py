@@ -5,6 +5,7 @@ from dockflow.sinks.tables import (
     append_partitioned,
     overwrite_partitions,
     read_partitioned,
+    register_external_table,
     register_table,
     replace_table,
     stage,
@@ -18,6 +19,7 @@ __all__ = [
     "append_partitioned",
     "overwrite_partitions",
     "read_partitioned",
+    "register_external_table",
     "register_table",
     "replace_table",
     "stage",

@@ -92,6 +92,33 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     return df
 
 
+def ddl_type(data_type: T.DataType) -> str:
+    """A type as DDL text, with every struct field name quoted (names such as ``1h`` need it)."""
+    if isinstance(data_type, T.StructType):
+        return "struct<" + ", ".join(f"`{f.name}`: {ddl_type(f.dataType)}" for f in data_type.fields) + ">"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{ddl_type(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{ddl_type(data_type.keyType)}, {ddl_type(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def register_external_table(
+    spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: list[str]
+) -> DataFrame:
+    """Declare a catalog table over a partitioned Parquet folder and load its partitions.
+
+    The columns and partition keys are declared, so folder values keep their
+    declared types; partitions already on storage are registered, and queries
+    on the partition keys prune folders.
+    """
+    columns = ", ".join(f"`{f.name}` {ddl_type(f.dataType)}" for f in schema.fields)
+    keys = ", ".join(f"`{k}`" for k in partition_by)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared work area and read it back.
 

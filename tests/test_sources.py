@@ -13,7 +13,7 @@ from dockflow.functions.clock import lagged_hour
 from dockflow.functions.nested import flatten
 from dockflow.operators import bronze
 from dockflow.schemas import WEATHER_DOCUMENT
-from dockflow.sinks.tables import read_partitioned, register_table, write_hour_files
+from dockflow.sinks.tables import read_partitioned, register_external_table, register_table, write_hour_files
 from dockflow.sources.documents import list_folder_files, read_json_documents, read_weather_hour, union_snapshots
 
 
@@ -83,3 +83,17 @@ def test_folder_listing_reads_one_hour_only(spark, scratch):
     rows = list_folder_files(spark, scratch + "/dynamic", "station_status", "2026", "03", "11", "08").collect()
     assert sorted(os.path.basename(r.path) for r in rows) == ["station_status_20260311_080000_a.json", "station_status_20260311_080100_b.json"]
     assert sorted(r.length for r in rows) == [2, 14]
+
+
+def test_external_table_over_bronze_weather(spark, scratch):
+    from dockflow.schemas import BRONZE_WEATHER
+    from dockflow.sinks.tables import append_partitioned
+    from tests.rows import reading, readings_df
+
+    path = scratch + "/bronze_weather"
+    append_partitioned(readings_df(spark, [reading(1770544920, 2.0, rain={"1h": 0.5})]), path, ["ingest_date"])
+    table = register_external_table(spark, "bronze_weather_test", path, BRONZE_WEATHER, ["ingest_date"])
+    row = spark.sql("SELECT dt, rain.`1h` AS r, month FROM bronze_weather_test WHERE ingest_date = DATE'2026-02-08'").first()
+    assert (row.dt, row.r, row.month) == (1770544920, 0.5, "02")
+    assert table.schema["month"].dataType == T.StringType()
+    spark.sql("DROP TABLE bronze_weather_test")
