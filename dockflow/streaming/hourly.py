@@ -1,13 +1,16 @@
 """Per-station hourly availability maintained from the poll stream.
 
 Reports can arrive any time after their hour, so no watermark can close an
-hour and a state store would have to keep every hour forever. Instead each
-micro-batch is reduced to mergeable partial aggregates per (hour, station):
-poll count, sums and counts of the three measures, and the any-true of the
-flags. ``foreachBatch`` writes them to a folder named by the batch id, so a
-replayed batch overwrites its own output and nothing is counted twice. The
-current table is the reduction of all partials, which is an ordinary grouped
-aggregation; compaction of old partials is the same reduction written back.
+hour, and a state store would have to keep every hour forever. Instead each
+micro-batch is reduced to mergeable partial sums per (hour, station): poll
+count, sums and counts of the three measures, and the any-true of the flags.
+``foreachBatch`` merges them into a table partitioned by the UTC day of the
+hour, rewriting only the days the batch touches.
+
+Every row of a rewritten day records the id of the batch that rewrote it. A
+batch that is run again after a failure skips the days that already carry
+its id, so each batch is counted exactly once, even when an earlier attempt
+had replaced only some of its days.
 """
 
 from __future__ import annotations
@@ -16,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockflow.functions.clock import floor_hour
+from dockflow.functions.clock import day_of, floor_hour
+from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.silver import clean_station_status
+from dockflow.plans.medallion import table_exists
+from dockflow.sinks.tables import PART_DAY, overwrite_partitions, stage
 
 MEASURES = {"bikes": "bikes_available", "ebikes": "ebikes_available", "docks": "docks_available"}
 FLAGS = ["is_installed", "is_renting", "is_returning"]
+KEYS = ["data_hour", "station_id"]
 
 
 def partial_hourly(silver: DataFrame) -> DataFrame:
-    """Mergeable partial aggregates per UTC report hour and station."""
+    """Mergeable partial sums per UTC report hour and station."""
     aggs = [F.count(F.lit(1)).alias("n_polls")]
     for short, col in MEASURES.items():
         aggs += [F.sum(col).alias(f"sum_{short}"), F.count(col).alias(f"n_{short}")]
@@ -32,30 +39,54 @@ def partial_hourly(silver: DataFrame) -> DataFrame:
     return silver.groupBy(floor_hour("reported_at").alias("data_hour"), "station_id").agg(*aggs)
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Reduce partial aggregates to hourly means and flags."""
+def _merge_sums(partials: DataFrame) -> DataFrame:
     aggs = [F.sum("n_polls").alias("n_polls")]
-    for short, col in MEASURES.items():
-        aggs.append((F.sum(f"sum_{short}") / F.sum(f"n_{short}")).alias(f"avg_{col}"))
+    for short in MEASURES:
+        aggs += [F.sum(f"sum_{short}").alias(f"sum_{short}"), F.sum(f"n_{short}").alias(f"n_{short}")]
     aggs += [F.bool_or(c).alias(c) for c in FLAGS]
-    return partials.groupBy("data_hour", "station_id").agg(*aggs)
+    return partials.groupBy(*KEYS).agg(*aggs)
 
 
-def start_hourly_stream(
-    polls: DataFrame, partials_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start writing one folder of partial aggregates per micro-batch."""
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Reduce partial sums to hourly means and flags."""
+    merged = _merge_sums(partials)
+    return merged.select(
+        *KEYS,
+        "n_polls",
+        *[(F.col(f"sum_{short}") / F.col(f"n_{short}")).alias(f"avg_{col}") for short, col in MEASURES.items()],
+        *FLAGS,
+    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial_hourly(clean_station_status(batch)).write.mode("overwrite").parquet(
-            f"{partials_path}/batch_id={batch_id}"
+
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
+    """Merge one micro-batch of polls into the stored partial sums, idempotently."""
+    partial = partial_hourly(clean_station_status(batch)).withColumn(PART_DAY, day_of("data_hour"))
+    if table_exists(spark, table):
+        stored = spark.read.parquet(table)
+        done = broadcast_if_small(
+            stored.where(F.col("batch_id") >= batch_id).select(PART_DAY).distinct()
         )
+        partial = partial.join(done, partial[PART_DAY].eqNullSafe(done[PART_DAY]), "left_anti")
+        days = broadcast_if_small(partial.select(PART_DAY).distinct())
+        touched = stored.join(days, stored[PART_DAY].eqNullSafe(days[PART_DAY]), "left_semi")
+        partial = touched.drop("batch_id").unionByName(partial)
+    merged = _merge_sums(partial).withColumn(PART_DAY, day_of("data_hour")).withColumn(
+        "batch_id", F.lit(batch_id).cast("long")
+    )
+    overwrite_partitions(stage(merged, spark, "hourly-merge"), table, [PART_DAY])
+
+
+def start_hourly_stream(polls: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start merging each micro-batch of polls into the hourly partial-sum table."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, batch, table, batch_id)
 
     writer = polls.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_hourly(spark: SparkSession, partials_path: str) -> DataFrame:
-    """The current hourly table: all partials reduced."""
-    return combine_partials(spark.read.parquet(partials_path).drop("batch_id"))
+def read_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """The current hourly table: means and flags from the stored partial sums."""
+    return combine_partials(spark.read.parquet(table).drop(PART_DAY, "batch_id"))

@@ -63,7 +63,10 @@ def test_silver_and_hourly_streams_equal_batch(spark, small_dir, scratch):
     want = gold.station_hourly(silver.clean_station_status(polls), with_count=True)
     got = hourly.read_hourly(spark, partials)
     assert _rows(got) == _rows(want.select(*got.columns))
-    assert len(spark.read.parquet(partials).select("batch_id").distinct().collect()) == 2
+    # A batch run again after its merge (as after a failure before the commit) changes nothing.
+    last = spark.read.parquet(partials).agg(F.max("batch_id")).first()[0]
+    hourly.merge_batch(spark, polls.where(F.col("day") >= "05"), partials, last)
+    assert _rows(hourly.read_hourly(spark, partials)) == _rows(got)
 
 
 def test_ingest_from_a_folder_of_json_files(spark, scratch):
