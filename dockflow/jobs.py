@@ -245,9 +245,9 @@ def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct alerts naming each station per folder day."""
+    """Compact the landed alerts, then count distinct alerts naming each station per folder day."""
     use_utc(spark)
-    return landing.alerts_by_station_day(bronze.compact_feed_hours(_documents(spark, data_dir), "system_alerts"))
+    return landing.alerts_by_station_day(_compact(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS))
 
 
 # ---- manifests and requests -------------------------------------------------------------
@@ -511,9 +511,8 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the hourly station-weather table with late landed polls in their own event hours."""
     use_utc(spark)
     path = work_dir(spark, "restated_hourly")
-    incremental.restate_hourly(
-        spark, _polls(spark, data_dir), _documents(spark, data_dir), _readings(spark, data_dir), path
-    )
+    landed = _compact(spark, data_dir, "station_status", BRONZE_STATION_STATUS)
+    incremental.restate_hourly(spark, _polls(spark, data_dir), landed, _readings(spark, data_dir), path)
     return medallion.read_day_table(spark, path)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.functions.clock import folder_day, folder_hour, utc_literal
-from dockflow.operators.bronze import compact_feed_hours
 from dockflow.operators.gold import NETWORK_SITE, station_weather_hourly
 from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.merge import merge_station_latest, merge_weather
@@ -145,18 +144,17 @@ def read_bronze_station_status(spark: SparkSession, table: str) -> DataFrame:
 def restate_hourly(
     spark: SparkSession,
     polls: DataFrame,
-    docs: DataFrame,
+    landed: DataFrame,
     readings: DataFrame,
     path: str,
     city_id: int = NETWORK_SITE,
 ) -> None:
-    """Rebuild the hourly station-weather table from compacted polls plus newly landed ones.
+    """Rebuild the hourly station-weather table from compacted polls plus newly compacted ones.
 
-    Landed documents, late files for old hours included, are compacted with
-    the hourly rules and added to the polls. Nothing is dropped for lateness:
+    ``landed`` holds bronze station rows compacted from landed documents
+    (late files for old hours included). Nothing is dropped for lateness:
     every report counts in its own UTC event hour.
     """
-    late = compact_feed_hours(docs, "station_status").select(*polls.columns)
-    all_polls = polls.unionByName(late)
+    all_polls = polls.unionByName(landed.select(*polls.columns))
     hourly = station_weather_hourly(clean_station_status(all_polls), clean_weather(readings), city_id)
     medallion.write_table(hourly, path, medallion.GOLD_HOURLY)
