@@ -31,7 +31,7 @@ from dockflow.operators import (
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import append_partitioned, read_partitioned, replace_table
+from dockflow.sinks.tables import read_partitioned, replace_table
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -194,7 +194,7 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed weather documents and append them by load day; return the stored rows."""
     use_utc(spark)
     path = work_dir(spark, "bronze_weather")
-    append_partitioned(bronze.load_weather_hours(_documents(spark, data_dir)), path, ["ingest_date"])
+    compaction.load_weather_hours(spark, _documents(spark, data_dir), path)
     return read_partitioned(spark, path, BRONZE_WEATHER)
 
 

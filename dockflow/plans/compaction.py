@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.functions.clock import folder_day
+from dockflow.functions.json import is_valid_json
 from dockflow.operators.bronze import parsed_with_markers
 from dockflow.operators.joins import broadcast_if_small
-from dockflow.schemas import FOLDER_COLUMNS, RECORD_SCHEMAS
+from dockflow.schemas import FOLDER_COLUMNS, RECORD_SCHEMAS, WEATHER_DOCUMENT
 from dockflow.session import work_dir
-from dockflow.sinks.tables import replace_table, write_hour_files
+from dockflow.sinks.tables import append_partitioned, replace_table, write_hour_files
+from dockflow.sources.documents import documents_of_feed
 
 
 def hour_report_from_markers(markers: DataFrame, feed: str) -> DataFrame:
@@ -62,3 +65,26 @@ def compact_hours(spark: SparkSession, docs: DataFrame, feed: str, table: str, r
     )
     write_hour_files(rows, table, ["feed", *FOLDER_COLUMNS])
     return report
+
+
+def load_weather_hours(spark: SparkSession, docs: DataFrame, table: str) -> None:
+    """Append weather documents to ``table`` by load day, parsing each body once.
+
+    A folder hour holding a malformed document loads nothing; the load day is
+    the folder day.
+    """
+    staged_path = work_dir(spark, "parsed-weather")
+    valid = is_valid_json("body")
+    documents_of_feed(docs, "weather").select(
+        *FOLDER_COLUMNS, valid.alias("is_json"), F.when(valid, F.from_json("body", WEATHER_DOCUMENT)).alias("w")
+    ).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    bad = broadcast_if_small(staged.where(~F.col("is_json")).select(*FOLDER_COLUMNS).distinct())
+    fields = [f.name for f in WEATHER_DOCUMENT.fields]
+    rows = (
+        staged.where(F.col("is_json"))
+        .join(bad, FOLDER_COLUMNS, "left_anti")
+        .select(*[F.col("w").getField(f).alias(f) for f in fields], *FOLDER_COLUMNS)
+        .withColumn("ingest_date", folder_day())
+    )
+    append_partitioned(rows, table, ["ingest_date"])
