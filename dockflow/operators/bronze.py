@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockflow.functions.clock import folder_day
 from dockflow.functions.json import is_valid_json
@@ -69,24 +68,32 @@ def compact_feed_hours(docs: DataFrame, feed: str) -> DataFrame:
 
 
 def parsed_with_markers(docs: DataFrame, feed: str) -> DataFrame:
-    """Parse each document once into its records plus one marker row per document.
+    """Parse each document once into one row per record, keeping every document.
 
-    Every document yields a marker row (``pos`` 0, no record) that carries
-    its validity and record count, followed by one row per record (``pos``
-    1, 2, ...). Hour checks and reports can then be read off the marker rows
-    without parsing the bodies again.
+    A document with records yields one row per record (``pos`` 0, 1, ...);
+    a document without any (malformed, empty or no data) yields one row with
+    null ``pos`` and ``r``. Each document's first row (``pos`` 0 or null) is
+    its marker and carries its validity and record count, so hour checks and
+    reports read the markers without parsing the bodies again.
     """
     key = RECORD_KEYS[feed]
-    record_list = T.ArrayType(RECORD_SCHEMAS[feed])
     valid = is_valid_json("body")
-    recs = F.when(valid, F.from_json("body", envelope(feed)).getField("data").getField(key))
-    marker = F.array(F.lit(None).cast(RECORD_SCHEMAS[feed]))
-    return documents_of_feed(docs, feed).select(
+    parsed = documents_of_feed(docs, feed).select(
         *FOLDER_COLUMNS,
         valid.alias("is_json"),
-        F.coalesce(F.size(recs), F.lit(0)).cast("long").alias("n_records"),
-        F.posexplode(F.concat(marker, F.coalesce(recs, F.array().cast(record_list)))).alias("pos", "r"),
+        F.when(valid, F.from_json("body", envelope(feed)).getField("data").getField(key)).alias("recs"),
     )
+    return parsed.select(
+        *FOLDER_COLUMNS,
+        "is_json",
+        F.coalesce(F.size("recs"), F.lit(0)).cast("long").alias("n_records"),
+        F.posexplode_outer("recs").alias("pos", "r"),
+    )
+
+
+def is_marker() -> F.Column:
+    """The first row of each document in :func:`parsed_with_markers`."""
+    return F.coalesce(F.col("pos"), F.lit(0)) == 0
 
 
 def compact_documents(docs: DataFrame, feed: str) -> DataFrame:

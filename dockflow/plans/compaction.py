@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.clock import folder_day
 from dockflow.functions.json import is_valid_json
-from dockflow.operators.bronze import parsed_with_markers
+from dockflow.operators.bronze import is_marker, parsed_with_markers
 from dockflow.operators.joins import broadcast_if_small
 from dockflow.schemas import FOLDER_COLUMNS, RECORD_SCHEMAS, WEATHER_DOCUMENT
 from dockflow.session import work_dir
@@ -52,13 +52,13 @@ def compact_hours(spark: SparkSession, docs: DataFrame, feed: str, table: str, r
     staged_path = work_dir(spark, f"parsed-{feed}")
     parsed_with_markers(docs, feed).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    report = hour_report_from_markers(staged.where(F.col("pos") == 0), feed)
+    report = hour_report_from_markers(staged.where(is_marker()), feed)
     replace_table(report.coalesce(1), report_path)
     report = spark.read.parquet(report_path)
     bad = broadcast_if_small(report.where(F.col("status") == "failed").select(*FOLDER_COLUMNS))
     fields = [f.name for f in RECORD_SCHEMAS[feed].fields]
     rows = (
-        staged.where(F.col("pos") > 0)
+        staged.where(F.col("pos").isNotNull())
         .select(*[F.col("r").getField(f).alias(f) for f in fields], *FOLDER_COLUMNS)
         .join(bad, FOLDER_COLUMNS, "left_anti")
         .withColumn("feed", F.lit(feed))
