@@ -4,7 +4,8 @@ A data folder holds the landed tables as ``<name>.parquet``: ``feed_manifests``,
 ``feed_documents``, ``station_polls``, ``weather_readings`` and
 ``weather_sites``. Jobs that store tables write them under a new folder of
 the shared work area (``spark.checkpoint.dir``) and return what they stored,
-read back. Every job pins the session clock to UTC.
+read back. Jobs that bucket, format or store times pin the session clock to
+UTC first.
 """
 
 from __future__ import annotations
