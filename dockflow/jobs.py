@@ -4,8 +4,8 @@ A data folder holds the landed tables as ``<name>.parquet``: ``feed_manifests``,
 ``feed_documents``, ``station_polls``, ``weather_readings`` and
 ``weather_sites``. Jobs that store tables write them under a new folder of
 the shared work area (``spark.checkpoint.dir``) and return what they stored,
-read back. Jobs that bucket, format or store times pin the session clock to
-UTC first.
+read back. Every job pins the session clock to UTC first, so buckets,
+formatted folder names and returned times do not depend on the caller's zone.
 """
 
 from __future__ import annotations
@@ -142,6 +142,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze station rows with a null station_id."""
+    use_utc(spark)
     return quality.check_not_null(_polls(spark, data_dir), "station_id")
 
 
@@ -183,11 +184,13 @@ def _with_feed(schema: T.StructType) -> T.StructType:
 
 def bronze_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact landed station_status documents into hour files; return the stored rows."""
+    use_utc(spark)
     return _compact(spark, data_dir, "station_status", BRONZE_STATION_STATUS)
 
 
 def bronze_system_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact landed system_alerts documents into hour files; return the stored rows."""
+    use_utc(spark)
     return _compact(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS)
 
 
@@ -207,6 +210,7 @@ LISTED_HOUR = dt.datetime(2026, 3, 11, 8)
 
 def partition_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files landed for station_status in the folder hour 2026-03-11 08, with byte lengths."""
+    use_utc(spark)
     year, month, day, hour = landing.hour_of(LISTED_HOUR)
     return _listing(_documents(spark, data_dir), "station_status", year, month, day, hour)
 
@@ -221,6 +225,7 @@ def landed_document_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, malformed files and records per dynamic feed and folder hour."""
+    use_utc(spark)
     return landing.batch_audit_counts(_documents(spark, data_dir))
 
 
@@ -232,16 +237,19 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def static_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest parseable landed document of each static feed."""
+    use_utc(spark)
     return landing.static_feed_latest(_documents(spark, data_dir))
 
 
 def feed_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dynamic feed and folder hour: files, malformed files, records and the outcome."""
+    use_utc(spark)
     return bronze.hour_report(_documents(spark, data_dir), ["station_status", "system_alerts"])
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads landed more than once under different names, per feed."""
+    use_utc(spark)
     return landing.duplicate_landings(_documents(spark, data_dir))
 
 
@@ -260,6 +268,7 @@ def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per advertised English feed; unreadable manifests are reported to a side folder."""
+    use_utc(spark)
     manifests = _manifests(spark, data_dir)
     manifest_problems(manifests).write.mode("overwrite").parquet(work_dir(spark, "manifest_problems"))
     return _manifest_scan(manifests)
@@ -273,11 +282,13 @@ def feed_endpoint_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds added or removed between consecutive readable manifest fetches."""
+    use_utc(spark)
     return feeds.manifest_feed_changes(_manifests(spark, data_dir))
 
 
 def weather_request_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric weather request path of every configured site."""
+    use_utc(spark)
     return feeds.weather_request_build(read_table(spark, data_dir, "weather_sites"))
 
 
@@ -310,6 +321,7 @@ def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's dock capacity: the largest sum of bikes and docks, available and disabled."""
+    use_utc(spark)
     return stations.station_capacity_estimate(_silver_status(spark, data_dir))
 
 
@@ -327,6 +339,7 @@ def cross_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station ids that differ only in case or surrounding white space."""
+    use_utc(spark)
     return stations.station_id_variants(_polls(spark, data_dir))
 
 
@@ -350,6 +363,7 @@ def station_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of bikes available per station."""
+    use_utc(spark)
     return stations.approx_station_percentiles(_silver_status(spark, data_dir))
 
 
@@ -373,11 +387,13 @@ def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, parallel arrays of per-type vehicle counts and ids."""
+    use_utc(spark)
     return stations.vehicle_type_arrays(_polls(spark, data_dir))
 
 
 def vehicle_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per vehicle type per poll."""
+    use_utc(spark)
     return stations.vehicle_type_rows(_polls(spark, data_dir))
 
 
@@ -388,11 +404,13 @@ MISSING_HOURS_SPAN = (dt.datetime(2026, 2, 20), dt.datetime(2026, 3, 11))
 
 def weather_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per site id that is missing or not configured."""
+    use_utc(spark)
     return weather.weather_unknown_sites(_readings(spark, data_dir), read_table(spark, data_dir, "weather_sites"))
 
 
 def weather_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of one site and time loaded more than once."""
+    use_utc(spark)
     return weather.weather_reloads(_readings(spark, data_dir))
 
 
@@ -531,16 +549,19 @@ def _document_stream_job(spark: SparkSession, data_dir: str, feed: str, schema:
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed station_status documents into bronze, each once; malformed ones are quarantined."""
+    use_utc(spark)
     return _document_stream_job(spark, data_dir, "station_status", BRONZE_STATION_STATUS)
 
 
 def incremental_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed weather documents into bronze weather, each once."""
+    use_utc(spark)
     return _document_stream_job(spark, data_dir, "weather", BRONZE_WEATHER)
 
 
 def alert_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed alert documents into bronze alerts, each once."""
+    use_utc(spark)
     return _document_stream_job(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS)
 
 
