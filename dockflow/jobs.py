@@ -32,7 +32,7 @@ from dockflow.operators import (
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import read_partitioned, replace_table
+from dockflow.sinks.tables import read_partitioned, register_table, replace_table
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -174,7 +174,7 @@ def _compact(spark: SparkSession, data_dir: str, feed: str, schema) -> DataFrame
     use_utc(spark)
     root = work_dir(spark, f"bronze_{feed}")
     compaction.compact_hours(spark, _documents(spark, data_dir), feed, f"{root}/table", f"{root}/hour_report")
-    table = read_partitioned(spark, f"{root}/table", _with_feed(schema))
+    table = register_table(spark, f"bronze_{feed}", f"{root}/table", _with_feed(schema))
     return table.where(table.feed == feed).drop("feed")
 
 
