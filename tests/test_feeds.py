@@ -13,6 +13,8 @@ from dockflow.sources.manifests import feed_manifest_scan, manifest_problems
 
 
 def _manifests(spark, base):
+    # Made up for the test: two systems at an invented host, one manifest with only a French
+    # feed list and one cut off mid-way.
     names = ["station_status", "system_alerts", "system_information", "geofencing_zones"]
     body = {"data": {"en": {"feeds": [{"name": n, "url": f"https://example.test/gbfs/en/{n}.json?x=1"} for n in names]}}}
     french_only = {"data": {"fr": {"feeds": [{"name": "station_status", "url": "https://example.test/fr/s.json"}]}}}
