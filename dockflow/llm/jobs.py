@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import language_id, quality, token_counts
+from dockflow.llm import decontamination, exact_dedup, language_id, mixing, quality, simhash, token_counts
 from dockflow.sources.tables import read_table
 
 
@@ -43,3 +43,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language_id.fit_language_network(docs.where(fold(4) != 2).select("doc_id", "text", "lang"))
     found = language_id.identify_languages(docs.select("doc_id", "text"), network)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the document of the same text that stays in its place."""
+    found = exact_dedup.exact_duplicates(spark, read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("text_digest", "text_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of 3-word shingles and its group of fingerprints linked within 2 bits."""
+    return simhash.near_duplicates(spark, read_table(spark, data_dir, "documents"), shingle=3, distance=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix with source weights 5, 2, 1 in turn takes."""
+    mixed = mixing.mix_sources(spark, read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document and benchmark item found in it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", F.inline("passages"))
