@@ -23,8 +23,11 @@ from dockflow.llm.locators import LOCATOR, rows_at, with_locator
 from dockflow.session import work_dir
 from dockflow.sinks.tables import stage
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State lies on disk, and an executor closes its part once a batch is stored, so no local copies pile up.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 SALTS = 32
 
 
@@ -43,8 +46,9 @@ def absorb(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     Of equal digests stays the longest text, then the smallest identifier,
     then the first place.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
         entries = stream.groupBy("digest").agg(
@@ -56,10 +60,11 @@ def absorb(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     stored = spark.read.format("statestore").load(state)
     size, keeper = stored.schema["value"].dataType.names
     return stored.select(
