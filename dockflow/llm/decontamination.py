@@ -126,11 +126,12 @@ def find_passages(text: Column, items: list[tuple[int, str]], shingle: int = 5,
         for texts in batches:
             yield pa.array([known.find(t.as_py(), threshold) for t in texts], kind)
 
-    return find(text)
+    # Without this the optimizer would search twice: once to see whether anything is found, once for the result.
+    return find.asNondeterministic()(text)
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """All columns of ``docs``, with ``passages``, the benchmark items found in each text, in place of any of that name.
+def mark_contamination(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8, name: str = "passages") -> DataFrame:
+    """All columns of ``docs``, with the benchmark items found in each text as ``name``, in place of any of that name.
 
     ``benchmark`` has ``item_id`` and ``text``. It goes to the tasks in blocks
     of ``ITEMS_AT_ONCE`` items, each searched against all documents. Items
@@ -144,4 +145,4 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, shingle: int = 5,
         find_passages(F.col("text"), [tuple(r) for r in wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).collect()], shingle, threshold)
         for b in range(blocks)
     ]
-    return docs.withColumn("passages", F.concat(*found) if found else F.array().cast(FOUND))
+    return docs.withColumn(name, F.concat(*found) if found else F.array().cast(FOUND))

@@ -14,9 +14,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import decontamination, exact_dedup, language_id, mixing, quality, simhash, token_counts
+from dockflow.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    lm_scoring,
+    mixing,
+    quality,
+    simhash,
+    token_counts,
+)
 from dockflow.sources.tables import read_table
 
+#: Up to this many document ids (8 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
+
 
 def fold(folds: int) -> Column:
     """A document's fold, from the checksum of its id written as text."""
@@ -67,3 +80,18 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     marked = decontamination.mark_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", F.inline("passages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences whose notices each document holds."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document resembles the good, non-toxic labelled documents than the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    wanted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    models = lm_scoring.fit_models(docs, docs.join(wanted, "doc_id", "left_semi"))
+    return lm_scoring.score_documents(spark, docs, models)
