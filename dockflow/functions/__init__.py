@@ -1,42 +1 @@
 """Column expressions shared by the jobs; all are native Spark expressions."""
-
-from dockflow.functions.casts import flag_to_boolean, round_to_long, text_to_long, zero_if_null
-from dockflow.functions.clock import (
-    day_of,
-    epoch_to_timestamp,
-    floor_hour,
-    floor_day,
-    folder_day,
-    folder_hour,
-    folder_midnight,
-    hour_of_day,
-    lagged_hour,
-    parts_of,
-)
-from dockflow.functions.json import is_valid_json
-from dockflow.functions.nested import first_element_field, vehicle_type_counts, vehicle_type_ids
-from dockflow.functions.paths import object_prefix, url_path, weather_request_path
-
-__all__ = [
-    "day_of",
-    "epoch_to_timestamp",
-    "first_element_field",
-    "flag_to_boolean",
-    "floor_day",
-    "floor_hour",
-    "folder_day",
-    "folder_hour",
-    "folder_midnight",
-    "hour_of_day",
-    "is_valid_json",
-    "lagged_hour",
-    "object_prefix",
-    "parts_of",
-    "round_to_long",
-    "text_to_long",
-    "url_path",
-    "vehicle_type_counts",
-    "vehicle_type_ids",
-    "weather_request_path",
-    "zero_if_null",
-]

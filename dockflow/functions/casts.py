@@ -43,5 +43,5 @@ def flag_to_boolean(c: Column | str) -> Column:
         .when(raw == "0", F.lit(False))
         .when(text == "true", F.lit(True))
         .when(text == "false", F.lit(False))
-        .when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("long") != 0)
+        .when(text.rlike(r"^[+-]?[0-9]+$"), text.rlike("[1-9]"))
     )

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "end of document"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_valid_json(body: Column | str) -> Column:
     """True when the text is one complete JSON value.
 
-    Objects are checked by walking their top-level keys, which tokenises the
-    whole document, so a truncated or broken document gives false. Other
-    values fall back to a full path read. Pretty-printed text is valid.
+    The text is parsed as an array's first element, with a mark as its second,
+    so a truncated document, text after the value and a second value all give
+    false, as do single quotes. Pretty-printed text is valid.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(
-        F.json_object_keys(b).isNotNull() | F.get_json_object(b, "$").isNotNull(),
-        F.lit(False),
-    )
+    marked = F.from_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == END_MARK), F.lit(False))

@@ -31,9 +31,6 @@ from dockflow.schemas import (
 from dockflow.sources.documents import documents_of_feed
 
 
-def with_validity(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("is_json", is_valid_json("body"))
-
 
 def hour_health(docs: DataFrame) -> DataFrame:
     """Per feed and folder hour: files and malformed files."""
@@ -146,12 +143,6 @@ def weather_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_weather_hours(docs: DataFrame) -> DataFrame:
-    """Bronze weather rows; an hour with any malformed document loads nothing."""
-    mine = documents_of_feed(docs, "weather")
-    bad = broadcast_if_small(failed_hours(mine).drop("feed"))
-    return weather_rows(mine).join(bad, FOLDER_COLUMNS, "left_anti")
-
 
 def load_weather_documents(docs: DataFrame) -> DataFrame:
     """Bronze weather rows judged one document at a time (streaming ingest)."""

@@ -48,10 +48,13 @@ def station_profiles(hourly_means: DataFrame) -> DataFrame:
     return per_station.select("station_id", "n_hours_seen", "mean_bikes", scaled.alias("profile"))
 
 
-def station_profile_clusters(hourly_means: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
-    """Cluster stations by profile shape; returns the cluster, distance to its centre and the profile."""
+def station_profile_clusters(hourly_means: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster stations by profile shape; returns the cluster, distance to its centre and the profile.
+
+    Iterates until no centre moves by more than a billionth, however long that takes.
+    """
     profiles = station_profiles(hourly_means).withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster")
+    kmeans = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="features", predictionCol="cluster")
     model = kmeans.fit(profiles)
     centers = model.clusterCenters()
     centre = F.element_at(

@@ -91,7 +91,9 @@ def station_outage_sessions(silver: DataFrame) -> DataFrame:
     )
     renting_at = F.when(F.col("is_renting"), F.col("reported_at"))
     in_seg = Window.partitionBy("station_id", "seg").orderBy("reported_at", "is_renting")
-    following = in_seg.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Latest first, so the rows that follow are a growing frame and cost one step each.
+    latest_first = Window.partitionBy("station_id", "seg").orderBy(F.desc("reported_at"), F.desc("is_renting"))
+    following = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_seg = in_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     windowed = rows.select(
         "*",
@@ -102,7 +104,7 @@ def station_outage_sessions(silver: DataFrame) -> DataFrame:
     # feeds the window is computed once and reused.
     marked = windowed.where(~F.col("is_renting"))
     segs = windowed.groupBy("station_id", "seg").agg(F.min("first_renting").alias("first_renting"))
-    later = Window.partitionBy("station_id").orderBy("seg").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("station_id").orderBy(F.desc("seg")).rowsBetween(Window.unboundedPreceding, -1)
     next_after = segs.select("station_id", "seg", F.min("first_renting").over(later).alias("next_after"))
     ended = marked.join(next_after, ["station_id", "seg"], "left").withColumn(
         "ended_at", F.coalesce("next_in_seg", "next_after")

@@ -135,7 +135,7 @@ def cross_day_reports(silver: DataFrame) -> DataFrame:
 
 def station_id_variants(polls: DataFrame) -> DataFrame:
     """Station ids that differ only in letter case or surrounding white space."""
-    normal = F.lower(F.regexp_replace("station_id", r"^\s+|\s+$", ""))
+    normal = F.lower(F.regexp_replace("station_id", r"(?U)^\s+|\s+$", ""))
     per_id = polls.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_id.groupBy(normal.alias("normalized_id"))

@@ -53,7 +53,7 @@ def compact_hours(spark: SparkSession, docs: DataFrame, feed: str, table: str, r
     parsed_with_markers(docs, feed).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     report = hour_report_from_markers(staged.where(is_marker()), feed)
-    replace_table(report.coalesce(1), report_path)
+    replace_table(report, report_path)
     report = spark.read.parquet(report_path)
     bad = broadcast_if_small(report.where(F.col("status") == "failed").select(*FOLDER_COLUMNS))
     fields = [f.name for f in RECORD_SCHEMAS[feed].fields]

@@ -1,29 +1 @@
 """Table writers: hour files, day partitions, incremental overwrites, appends."""
-
-from dockflow.sinks.tables import (
-    PART_DAY,
-    append_partitioned,
-    overwrite_partitions,
-    read_partitioned,
-    register_external_table,
-    register_table,
-    replace_table,
-    stage,
-    with_part_day,
-    write_day_clustered,
-    write_hour_files,
-)
-
-__all__ = [
-    "PART_DAY",
-    "append_partitioned",
-    "overwrite_partitions",
-    "read_partitioned",
-    "register_external_table",
-    "register_table",
-    "replace_table",
-    "stage",
-    "with_part_day",
-    "write_day_clustered",
-    "write_hour_files",
-]

@@ -1,22 +1 @@
 """Readers for the landed tables, landed JSON folders and feed manifests."""
-
-from dockflow.sources.documents import (
-    documents_of_feed,
-    partition_file_listing,
-    read_json_documents,
-    read_weather_hour,
-)
-from dockflow.sources.manifests import feed_manifest_scan, manifest_problems
-from dockflow.sources.tables import read_table, stream_table, table_path
-
-__all__ = [
-    "documents_of_feed",
-    "feed_manifest_scan",
-    "manifest_problems",
-    "partition_file_listing",
-    "read_json_documents",
-    "read_table",
-    "read_weather_hour",
-    "stream_table",
-    "table_path",
-]

@@ -101,3 +101,9 @@ def test_outage_sessions_across_days(spark):
         (ts(base + 2 * day + 60), ts(base + 2 * day + 60), 1, 0),
         (ts(base + 3 * day), None, 1, None),
     ]
+
+
+def test_outage_of_a_busy_day_ends_at_the_next_renting_report(spark):
+    rows = spark.range(40_000).selectExpr("'s' AS station_id", "timestamp_seconds(1773187200 + id * 2) AS reported_at", "id % 10000 = 9999 AS is_renting")
+    found = sequences.station_outage_sessions(rows).orderBy("started_at").collect()
+    assert [(r.n_reports, r.duration_seconds) for r in found] == [(9999, 19998)] + [(9999, 19998)] * 3

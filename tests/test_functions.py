@@ -30,7 +30,7 @@ def _flag(text: str | None) -> bool | None:
     if t == "false":
         return False
     body = t[1:] if t[:1] in "+-" else t
-    if body.isascii() and body.isdigit() and 0 < len(body) <= 18:
+    if body.isascii() and body.isdigit() and body:
         return int(t) != 0
     return None
 
@@ -43,7 +43,7 @@ counts = st.one_of(
 )
 flags = st.one_of(
     st.none(),
-    st.sampled_from(["1", "0", "true", "false", "TRUE", " False", "2", "-3", "yes", "", "1.0", " 1 ", "007"]),
+    st.sampled_from(["1", "0", "true", "false", "TRUE", " False", "2", "-3", "yes", "", "1.0", " 1 ", "007", "1000000000000000000", "-" + "0" * 19, "9" * 40]),
     st.text(alphabet="01tfrue -+x", max_size=6),
 )
 
