@@ -127,3 +127,9 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = work_dir(spark, f"stage-{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that the caller made in this run, on whatever storage it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -7,10 +7,11 @@ count, sums and counts of the three measures, and the any-true of the flags.
 ``foreachBatch`` merges them into a table partitioned by the UTC day of the
 hour, rewriting only the days the batch touches.
 
-Every row of a rewritten day records the id of the batch that rewrote it. A
-batch that is run again after a failure skips the days that already carry
-its id, so each batch is counted exactly once, even when an earlier attempt
-had replaced only some of its days.
+Every row of a rewritten day records the checkpoint and the id of the batch
+that rewrote it. A batch that is run again after a failure skips the days that
+already carry both, so each batch is counted exactly once, even when an earlier
+attempt had replaced only some of its days. A stream with a new checkpoint
+starts its ids again, and its polls are counted as new ones.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.functions.clock import day_of, floor_hour
-from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.silver import clean_station_status
 from dockflow.plans.medallion import table_exists
-from dockflow.sinks.tables import PART_DAY, overwrite_partitions, stage
+from dockflow.session import work_dir
+from dockflow.sinks.tables import PART_DAY, overwrite_partitions, remove_folder
 
 MEASURES = {"bikes": "bikes_available", "ebikes": "ebikes_available", "docks": "docks_available"}
 FLAGS = ["is_installed", "is_renting", "is_returning"]
@@ -58,29 +59,41 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one micro-batch of polls into the stored partial sums, idempotently."""
-    partial = partial_hourly(clean_station_status(batch)).withColumn(PART_DAY, day_of("data_hour"))
+def _of_days(stored: DataFrame, partial: DataFrame) -> DataFrame:
+    """Stored rows of the days in ``partial``, reading only those days' folders."""
+    days = [r[0] for r in partial.select(PART_DAY).distinct().collect()]
+    known = F.col(PART_DAY).isin([d for d in days if d is not None])
+    return stored.where(known | F.col(PART_DAY).isNull() if None in days else known)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int, run: str = "") -> None:
+    """Merge one micro-batch of polls into the stored partial sums, idempotently.
+
+    ``run`` names the stream's checkpoint. The batch's own sums are stored
+    first, so its polls are read once; stored copies are removed at the end.
+    """
+    sums, merged_path = work_dir(spark, "hourly-batch"), work_dir(spark, "hourly-merge")
+    partial_hourly(clean_station_status(batch)).withColumn(PART_DAY, day_of("data_hour")).write.parquet(sums)
+    partial = spark.read.parquet(sums)
     if table_exists(spark, table):
-        stored = spark.read.parquet(table)
-        done = broadcast_if_small(
-            stored.where(F.col("batch_id") >= batch_id).select(PART_DAY).distinct()
-        )
-        partial = partial.join(done, partial[PART_DAY].eqNullSafe(done[PART_DAY]), "left_anti")
-        days = broadcast_if_small(partial.select(PART_DAY).distinct())
-        touched = stored.join(days, stored[PART_DAY].eqNullSafe(days[PART_DAY]), "left_semi")
-        partial = touched.drop("batch_id").unionByName(partial)
-    merged = _merge_sums(partial).withColumn(PART_DAY, day_of("data_hour")).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
+        stored = _of_days(spark.read.parquet(table), partial)
+        done = stored.where((F.col("run") == run) & (F.col("batch_id") >= batch_id)).select(PART_DAY).distinct()
+        partial = partial.join(F.broadcast(done), partial[PART_DAY].eqNullSafe(done[PART_DAY]), "left_anti")
+        partial = _of_days(stored, partial).drop("batch_id", "run").unionByName(partial)
+    merged = _merge_sums(partial).withColumns(
+        {PART_DAY: day_of("data_hour"), "batch_id": F.lit(batch_id).cast("long"), "run": F.lit(run)}
     )
-    overwrite_partitions(stage(merged, spark, "hourly-merge"), table, [PART_DAY])
+    merged.write.parquet(merged_path)
+    overwrite_partitions(spark.read.schema(merged.schema).parquet(merged_path), table, [PART_DAY])
+    for made_here in (sums, merged_path):
+        remove_folder(spark, made_here)
 
 
 def start_hourly_stream(polls: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start merging each micro-batch of polls into the hourly partial-sum table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, table, batch_id)
+        merge_batch(batch.sparkSession, batch, table, batch_id, run=checkpoint)
 
     writer = polls.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -89,4 +102,4 @@ def start_hourly_stream(polls: DataFrame, table: str, checkpoint: str, available
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
     """The current hourly table: means and flags from the stored partial sums."""
-    return combine_partials(spark.read.parquet(table).drop(PART_DAY, "batch_id"))
+    return combine_partials(spark.read.parquet(table).drop(PART_DAY, "batch_id", "run"))

@@ -65,8 +65,12 @@ def test_silver_and_hourly_streams_equal_batch(spark, small_dir, scratch):
     assert _rows(got) == _rows(want.select(*got.columns))
     # A batch run again after its merge (as after a failure before the commit) changes nothing.
     last = spark.read.parquet(partials).agg(F.max("batch_id")).first()[0]
-    hourly.merge_batch(spark, polls.where(F.col("day") >= "05"), partials, last)
-    assert _rows(hourly.read_hourly(spark, partials)) == _rows(got)
+    hourly.merge_batch(spark, polls.where(F.col("day") >= "05"), partials, last, run=os.path.join(scratch, "ck2"))
+    assert _rows(hourly.read_hourly(spark, partials)) == _rows(want.select(*got.columns))
+    # A stream with a new checkpoint starts its ids again; its polls are new ones.
+    hourly.merge_batch(spark, polls, partials, 0, run="new checkpoint")
+    twice = want.withColumn("n_polls", F.col("n_polls") * 2).select(*got.columns)
+    assert _rows(hourly.read_hourly(spark, partials)) == _rows(twice)
 
 
 def test_ingest_from_a_folder_of_json_files(spark, scratch):
