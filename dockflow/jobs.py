@@ -13,8 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.functions.json import is_valid_json
+from dockflow.functions.paths import WEATHER_ROOT, object_prefix, weather_request_path
 from dockflow.operators import (
     bronze,
     feeds,
@@ -32,7 +35,7 @@ from dockflow.operators import (
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import read_partitioned, register_table, replace_table
+from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -599,3 +602,69 @@ def next_hour_availability_forecast(spark: SparkSession, data_dir: str) -> DataF
         gold.station_hourly(_silver_status(spark, data_dir)), gold.site_weather_hourly(_silver_weather(spark, data_dir))
     )
     return models.next_hour_forecast(features)
+
+
+#: The bike system whose payloads are in ``feed_documents``.
+NETWORK = "harbor_cycle"
+
+
+def _land_recorded_feeds(spark: SparkSession, data_dir: str, dynamic: bool) -> DataFrame:
+    use_utc(spark)
+    docs = _documents(spark, data_dir).where(F.col("feed") != "weather")
+    scanned = _manifest_scan(read_table(spark, data_dir, "feed_manifests"))
+    chosen = feeds.dynamic_feeds(scanned) if dynamic else feeds.static_feeds(scanned)
+    keys = ["system_id", "feed", "poll_ts"]
+    recorded = feeds.first_recordings(docs.withColumn("system_id", F.lit(NETWORK)), keys)
+    root, unanswered = work_dir(spark, "landed"), work_dir(spark, "unanswered")
+    return feeds.land_recorded(feeds.feed_requests(chosen, docs), recorded, keys, root, unanswered, "hour" if dynamic else "day")
+
+
+def land_dynamic_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each minute's recorded payload of the minute feeds that manifests advertise; return the stored table."""
+    return _land_recorded_feeds(spark, data_dir, dynamic=True)
+
+
+def land_static_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each day's recorded payload of every other advertised feed; return the stored table."""
+    return _land_recorded_feeds(spark, data_dir, dynamic=False)
+
+
+def land_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded weather of every configured site and polled minute; return the stored table."""
+    use_utc(spark)
+    docs = _documents(spark, data_dir).where(F.col("feed") == "weather")
+    coord = F.from_json("body", "coord struct<lat: double, lon: double>")["coord"]
+    asked = docs.withColumn("endpoint", weather_request_path(coord["lat"], coord["lon"])).where("endpoint IS NOT NULL")
+    sites = read_table(spark, data_dir, "weather_sites")
+    polls = asked.select("endpoint", "poll_ts").distinct()
+    prefix = object_prefix(F.lit(WEATHER_ROOT), F.lit("weather"), F.col("poll_ts"), True, name_folder=False)
+    requests = (
+        sites.select("city_id", weather_request_path("lat", "lon").alias("endpoint"), F.lit("weather").alias("feed"))
+        .join(polls, "endpoint")
+        .withColumn("object_prefix", prefix)
+    )
+    keys = ["endpoint", "poll_ts"]
+    root, unanswered = work_dir(spark, "landed-weather"), work_dir(spark, "unanswered")
+    return feeds.land_recorded(requests, feeds.first_recordings(asked, keys), keys, root, unanswered, "hour")
+
+
+def weather_hour_load(spark: SparkSession, data_dir: str, run_at: dt.datetime = dt.datetime(2026, 3, 12, 0, 4)) -> DataFrame:
+    """Load the weather documents of the hour that a run refers to: its UTC time less five minutes.
+
+    Only that hour's documents are read. If one of them isn't valid JSON,
+    nothing loads. A row with the hour's outcome is stored beside the table.
+    """
+    use_utc(spark)
+    hour = run_at - dt.timedelta(minutes=5)
+    folders = {"year": f"{hour:%Y}", "month": f"{hour:%m}", "day": f"{hour:%d}", "hour": f"{hour:%H}"}
+    docs = _documents(spark, data_dir).where(F.col("feed") == "weather")
+    for column, value in folders.items():
+        docs = docs.where(F.col(column) == value)
+    name = F.substring_index("object_name", "/", -1)
+    docs = docs.where(name.startswith(f"weather_{hour:%Y%m%d_%H}") & name.endswith(".json"))
+    failed = not docs.where(~is_valid_json("body")).isEmpty()
+    rows = bronze.weather_rows(docs.limit(0) if failed else docs).withColumn("ingest_date", F.lit(run_at.date()))
+    table, report = work_dir(spark, "weather-hour"), work_dir(spark, "weather-hour-report")
+    append_partitioned(rows, table, ["ingest_date"])
+    spark.createDataFrame([(*folders.values(), "failed" if failed else "loaded")], "year string, month string, day string, hour string, status string").write.parquet(report)
+    return read_partitioned(spark, table, BRONZE_WEATHER)

@@ -125,12 +125,13 @@ def endpoint_fetch(plan: DataFrame, transport, partitions: int | None = None) ->
     """Fetch every planned endpoint once and keep the body verbatim.
 
     Requests are spread over tasks by ``repartition`` and issued from each
-    task's Python worker. A request that fails gives a null ``body`` and its
-    ``error`` text, so one broken endpoint is reported instead of stopping
-    the batch. ``plan`` needs ``endpoint``; its columns are kept.
+    task's Python worker. A request that fails gives a null ``body`` and the
+    kind of ``error`` with its status code, so one broken endpoint is reported
+    instead of stopping the batch. The exception's text isn't kept, since it
+    can hold the request with its key. ``plan`` needs ``endpoint``; its columns
+    are kept.
     """
-    if partitions:
-        plan = plan.repartition(partitions)
+    plan = plan.repartition(partitions or plan.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(
         plan.schema.fields + [T.StructField("body", T.StringType()), T.StructField("error", T.StringType())]
     )
@@ -139,7 +140,7 @@ def endpoint_fetch(plan: DataFrame, transport, partitions: int | None = None) ->
         try:
             return transport(path), None
         except Exception as exc:  # the failure is reported per endpoint
-            return None, f"{type(exc).__name__}: {exc}"
+            return None, " ".join(str(x) for x in (type(exc).__name__, getattr(exc, "code", None)) if x)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -157,6 +158,7 @@ def landed_rows(fetched: DataFrame, poll_ts: F.Column, with_hour: bool) -> DataF
     parts = parts_of(poll_ts)
     name = F.concat(F.col("object_prefix"), F.expr("uuid()"), F.lit(".json"))
     return fetched.select(
+        *(c for c in ("system_id",) if c in fetched.columns),
         name.alias("object_name"),
         F.col("name").alias("feed"),
         poll_ts.alias("poll_ts"),
@@ -170,11 +172,11 @@ def landed_rows(fetched: DataFrame, poll_ts: F.Column, with_hour: bool) -> DataF
 
 
 def land(payloads: DataFrame, root: str, grain: str) -> None:
-    """Append fetched payloads under ``feed`` and zero-padded ``year/month/day[/hour]`` folders.
+    """Append payloads under ``system_id`` (if they have one), ``feed`` and zero-padded ``year/month/day[/hour]`` folders.
 
     Failed fetches (null body) are not landed.
     """
-    keys = ["feed", "year", "month", "day"] + (["hour"] if grain == "hour" else [])
+    keys = [*(c for c in ("system_id",) if c in payloads.columns), "feed", "year", "month", "day"] + (["hour"] if grain == "hour" else [])
     out = payloads.where(F.col("body").isNotNull())
     out = out if grain == "hour" else out.drop("hour")
     append_partitioned(out, root, keys)
@@ -219,3 +221,46 @@ def land_weather(sites: DataFrame, transport, run_ts: F.Column, root: str, stagi
     return stored
 
 
+# ---- recorded responses -----------------------------------------------------------------
+
+
+def land_recorded(requests: DataFrame, recordings: DataFrame, keys: list[str], root: str, unanswered: str, grain: str) -> DataFrame:
+    """Land recorded payloads as the answers to planned requests, and return the stored table.
+
+    ``requests`` has ``keys`` (null-free, together one request), ``object_prefix``
+    and any columns to keep; ``recordings`` has ``keys`` and ``body``. Requests
+    without a recording are stored under ``unanswered`` instead.
+    """
+    spark = requests.sparkSession
+    t = parts_of(F.col("poll_ts"))
+    answered = requests.join(recordings, keys).select(
+        F.concat("object_prefix", F.substring(F.sha2(F.concat_ws("/", *keys), 256), 1, 16), F.lit(".json")).alias("object_name"),
+        *[c for c in requests.columns if c != "object_prefix"],
+        "body",
+        *[t[k].alias(k) for k in ("year", "month", "day", "hour")],
+    )
+    requests.join(recordings, keys, "left_anti").write.parquet(unanswered)
+    land(answered, root, grain)
+    return spark.read.option("basePath", root).schema(answered.schema if grain == "hour" else answered.drop("hour").schema).parquet(root)
+
+
+def feed_requests(feeds: DataFrame, recordings: DataFrame) -> DataFrame:
+    """One request per system, advertised feed and minute in which that feed was polled.
+
+    A poll asks for the feeds of the manifests fetched on its day.
+    ``recordings`` has ``feed`` and ``poll_ts``.
+    """
+    advertised = feeds.select("system_id", F.col("name").alias("feed"), "url", F.to_date("fetched_at").alias("on")).distinct()
+    polls = recordings.select("feed", "poll_ts", F.to_date("poll_ts").alias("on")).distinct()
+    planned = advertised.join(polls, ["feed", "on"]).drop("on")
+    dynamic = F.col("feed").isin(DYNAMIC_FEEDS)
+    prefix = F.when(dynamic, object_prefix(F.lit(DYNAMIC_ROOT), F.col("feed"), F.col("poll_ts"), True)).otherwise(
+        object_prefix(F.lit(STATIC_ROOT), F.col("feed"), F.col("poll_ts"), False)
+    )
+    return planned.withColumn("object_prefix", prefix)
+
+
+def first_recordings(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """One payload for each request: of copies landed in the same minute, the first by name."""
+    first = documents.groupBy(*keys).agg(F.min("object_name").alias("object_name")).select("object_name")
+    return documents.join(first, "object_name", "left_semi").select(*keys, "body")
