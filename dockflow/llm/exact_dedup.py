@@ -14,6 +14,7 @@ on a single task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,15 +96,20 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, state: str | None = N
     ``text_digest`` and the document's ``file`` and ``row``. Of repeated rows
     with one identifier a single one is kept; a null identifier counts as the
     smallest; an empty table gives no rows; other columns are ignored.
+
+    With the ``state`` folder of an earlier run, documents seen then count too.
+    Bytes are compared among the texts in ``docs``; against earlier ones, the
+    digest alone decides unless ``docs`` holds them again.
     """
     located = with_locator(docs.select("doc_id", "text"))
     body = without_white_space(F.col("text"))
     texts = located.select("doc_id", *LOCATOR, F.length(F.coalesce("text", F.lit(""))).alias("length"), body.alias("body"))
     texts = texts.withColumn("digest", digest(F.col("body")))
-    landed = work_dir(spark, "arrivals")
-    texts.drop("body").write.parquet(landed)
-    arrivals = spark.read.parquet(landed)
-    entries = absorb(spark, landed, state or work_dir(spark, "seen-texts"))
+    state, run = state or work_dir(spark, "seen-texts"), uuid.uuid4().hex
+    landed = f"{state}/arrivals"
+    texts.drop("body").withColumn("run", F.lit(run)).write.mode("append").parquet(landed)
+    arrivals = spark.read.parquet(landed).where(F.col("run") == run).drop("run")
+    entries = absorb(spark, landed, f"{state}/stream")
     differing = stage(differing_digests(texts, entries.where("group_size > 1")), spark, "differing-digests")
     classes = arrivals.join(entries, "digest")
     if not differing.isEmpty():

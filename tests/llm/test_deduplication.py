@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import re
 
 import numpy as np
@@ -47,9 +48,15 @@ def test_exact_groups_match_brute_force(spark, stored, digest):
     assert sum(r.kept for r in found) == len(want)
 
 
-def test_exact_state_goes_on_with_later_arrivals(spark, stored, scratch):
-    first = exact_dedup.exact_duplicates(spark, stored(ROWS[:3], SCHEMA), state=None).collect()
-    assert {r.keep_id for r in first} == {3}
+def test_state_goes_on_with_later_documents(spark, stored, scratch):
+    state = os.path.join(scratch, "state")
+    first = exact_dedup.exact_duplicates(spark, stored(ROWS[:3], SCHEMA), state).collect()
+    assert {(r.keep_id, r.group_size) for r in first} == {(3, 3)}
+    later = exact_dedup.exact_duplicates(spark, stored([(20, "one two", ""), (21, "new", "")], SCHEMA), state).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in later} == {(20, 3, 4, False), (21, 21, 1, True)}
+
+
+def test_dropping_duplicates_keeps_all_columns(spark, stored):
     kept = exact_dedup.drop_exact_duplicates(spark, stored(ROWS, SCHEMA))
     assert kept.columns == ["doc_id", "text", "file"]
     assert kept.count() == len(expected_exact(ROWS))
