@@ -8,11 +8,16 @@ sorted by their rank in the Gray code, so neighbours share long bit patterns.
 Runs of neighbours form lower nodes that store the bits all members agree on.
 A search adds up differing bits on its way down and leaves out a node, with
 everything below it, once the sum exceeds ``d``.
+
+One task searches an upper node. A node of more than ``NODE_CODES``
+fingerprints is first split by longer masks, so no task's share grows with the
+corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +33,7 @@ from dockflow.sinks.tables import stage
 HASH_SEED = 42
 FAN_OUT = 8
 PAIRS_AT_ONCE = 1 << 21
+NODE_CODES = 1 << 20
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -68,6 +74,16 @@ def masks(distance: int) -> list[int]:
     return [a | b for a, b in combinations(parts, 2)]
 
 
+def longer_masks(mask: int, distance: int) -> list[int]:
+    """``mask`` with one of ``distance + 1`` parts of the other bits.
+
+    Fingerprints within ``distance`` that agree under ``mask`` agree under one of them.
+    """
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    edges = [len(free) * i // (distance + 1) for i in range(distance + 2)]
+    return [mask | sum(1 << bit for bit in free[low:high]) for low, high in zip(edges, edges[1:])]
+
+
 def signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
@@ -161,15 +177,41 @@ def search_nodes(distance: int):
     return search
 
 
-def near_links(codes: DataFrame, distance: int) -> DataFrame:
+def placed_under(codes: DataFrame, masks_of: Column) -> DataFrame:
+    """Each code once for every mask in ``masks_of``, with the node it belongs to: ``mask`` and ``pattern``."""
+    return codes.select("code", F.explode(masks_of).alias("mask")).withColumn("pattern", F.col("code").bitwiseAND(F.col("mask")))
+
+
+def upper_nodes(codes: DataFrame, distance: int, most: int) -> DataFrame:
+    """``mask``, ``pattern`` and ``code`` of all upper nodes, none with more than ``most`` codes.
+
+    Every split lengthens the masks, and a node with n bits outside its mask
+    has at most 2**n codes, so splitting ends.
+    """
+    if most < 1 << distance:
+        raise ValueError("a node must have room for all codes that differ in the searched distance")
+    level, small = masks(distance), []
+    placed = placed_under(codes, F.array(*(F.lit(signed(m)) for m in level)))
+    while True:
+        crowded = placed.groupBy("mask", "pattern").count().where(F.col("count") > most).select("mask", "pattern")
+        crowded = stage(crowded, codes.sparkSession, "crowded-nodes")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, small, placed)
+        small.append(placed.join(crowded, ["mask", "pattern"], "left_anti"))
+        longer = {m: longer_masks(m, distance) for m in level}
+        table = F.create_map(*(x for m, parts in longer.items() for x in (F.lit(signed(m)), F.array(*(F.lit(signed(p)) for p in parts)))))
+        placed = placed_under(placed.join(crowded, ["mask", "pattern"], "left_semi"), table[F.col("mask")])
+        level = sorted({p for parts in longer.values() for p in parts})
+
+
+def near_links(codes: DataFrame, distance: int, most: int = NODE_CODES) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct values of ``code`` within ``distance`` bits into their groups."""
-    nodes = F.explode(F.array(*(F.struct(F.lit(i).alias("mask"), F.col("code").bitwiseAND(F.lit(signed(m))).alias("pattern")) for i, m in enumerate(masks(distance)))))
-    placed = codes.select("code", nodes.alias("node")).select("node.mask", "node.pattern", "code")
     return (
-        placed.repartition("mask", "pattern")
+        upper_nodes(codes, distance, most)
+        .repartition("mask", "pattern")
         .withColumn("rank", gray_rank(F.col("code")))
         .sortWithinPartitions("mask", "pattern", "rank")
-        .select(F.col("mask").cast("long").alias("mask"), "pattern", "code")
+        .select("mask", "pattern", "code")
         .mapInArrow(search_nodes(distance), "a long, b long")
     )
 
@@ -187,7 +229,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int, distance
     other columns are ignored.
     """
     printed = stage(with_locator(docs.select("doc_id", "text")).select("doc_id", *LOCATOR, fingerprint_of(F.col("text"), shingle).alias("code")), spark, "fingerprints")
-    firsts = printed.groupBy("code").agg(F.min(F.struct("doc_id", *LOCATOR)).alias("first"))
+    firsts = stage(printed.groupBy("code").agg(F.min(F.struct("doc_id", *LOCATOR)).alias("first")), spark, "distinct-fingerprints")
     groups = connected_components(spark, near_links(firsts.select("code"), distance))
     rooted = firsts.join(groups, F.col("code") == F.col("node"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     rooted = stage(rooted, spark, "fingerprint-groups")

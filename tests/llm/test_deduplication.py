@@ -97,8 +97,8 @@ def brute_groups(codes, distance):
     return {frozenset(k for k in range(len(codes)) if find(k) == r) for r in {find(k) for k in range(len(codes))}}
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 4])
-def test_gray_index_finds_all_groups(spark, distance):
+@pytest.mark.parametrize("distance, most", [(0, simhash.NODE_CODES), (1, 2), (2, simhash.NODE_CODES), (2, 8), (4, simhash.NODE_CODES), (4, 25)])
+def test_gray_index_finds_all_groups(spark, distance, most):
     rng = np.random.default_rng(distance)
     centres = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
     codes = {0, (1 << 64) - 1, 1 << 63}
@@ -107,7 +107,8 @@ def test_gray_index_finds_all_groups(spark, distance):
             codes.add(int(c) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)))
     codes = sorted(codes)
     df = spark.createDataFrame([(simhash.signed(c),) for c in codes], "code long")
-    roots = {r.node: r.root for r in components.connected_components(spark, simhash.near_links(df, distance)).collect()}
+    assert all(r["count"] <= most for r in simhash.upper_nodes(df, distance, most).groupBy("mask", "pattern").count().collect())
+    roots = {r.node: r.root for r in components.connected_components(spark, simhash.near_links(df, distance, most)).collect()}
     found = {}
     for i, c in enumerate(codes):
         found.setdefault(roots.get(simhash.signed(c), simhash.signed(c)), set()).add(i)
