@@ -28,6 +28,7 @@ WORD = re.compile(r"\w+")
 BLOCKS = 8
 RADIUS = 16
 ITEMS_AT_ONCE = 20_000
+PAIRS_AT_ONCE = 1 << 22
 FOUND = "array<struct<item_id: long, similarity: double, first_word: int>>"
 #: For each byte, the bytes that differ from it in at most RADIUS // BLOCKS bits.
 NEAR_BYTES = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= RADIUS // BLOCKS
@@ -88,6 +89,16 @@ class Items:
                         starts[n].append(np.arange(max(0, at + size - n), min(at, len(codes) - n) + 1))
         return {n: np.unique(np.concatenate(s)) for n, s in starts.items()}
 
+    @staticmethod
+    def within_radius(found: np.ndarray, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of a window's and an item's position whose fingerprints differ in up to ``RADIUS`` bits."""
+        near = np.zeros((len(found), len(prints)), bool)
+        for block in range(BLOCKS):
+            near |= NEAR_BYTES[found[:, block]][:, prints[:, block]]
+        at, which = np.nonzero(near)
+        within = np.bitwise_count(found[at] ^ prints[which]).sum(axis=1) <= RADIUS
+        return zip(at[within].tolist(), which[within].tolist())
+
     def find(self, text: str | None, threshold: float) -> list[dict]:
         """Items with a window of at least ``threshold`` overlap, each with its best and first such window."""
         words = words_of(text)
@@ -97,16 +108,12 @@ class Items:
         sums = bit_sums(words) if windows else None
         for n, starts in windows.items():
             ids, prints = self.by_length[n]
-            found = window_prints(sums, starts, n)
-            near = np.zeros((len(starts), len(ids)), bool)
-            for block in range(BLOCKS):
-                near |= NEAR_BYTES[found[:, block]][:, prints[:, block]]
-            at, which = np.nonzero(near)
-            within = np.bitwise_count(found[at] ^ prints[which]).sum(axis=1) <= RADIUS
-            for start, item in zip(starts[at[within]].tolist(), which[within].tolist()):
-                similarity = self.overlap(codes[start : start + n], ids[item])
-                if similarity >= threshold and similarity > best.get(ids[item], (0.0, 0))[0]:
-                    best[ids[item]] = (similarity, start)
+            step = max(1, PAIRS_AT_ONCE // len(ids))
+            for part in (starts[i : i + step] for i in range(0, len(starts), step)):
+                for start, item in self.within_radius(window_prints(sums, part, n), prints):
+                    similarity = self.overlap(codes[part[start] : part[start] + n], ids[item])
+                    if similarity >= threshold and similarity > best.get(ids[item], (0.0, 0))[0]:
+                        best[ids[item]] = (similarity, int(part[start]))
         return [{"item_id": i, "similarity": s, "first_word": at} for i, (s, at) in sorted(best.items())]
 
     def overlap(self, codes: list[int], item: int) -> float:
