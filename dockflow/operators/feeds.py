@@ -35,12 +35,12 @@ def static_feeds(feeds: DataFrame, names: list[str] = DYNAMIC_FEEDS) -> DataFram
     return feeds.where(~F.col("name").isin(names) | F.col("name").isNull())
 
 
-def feed_endpoint_plan(feeds: DataFrame, dynamic: list[str] = DYNAMIC_FEEDS) -> DataFrame:
+def feed_endpoint_plan(feeds: DataFrame, dynamic: list[str] = DYNAMIC_FEEDS, with_host: bool = False) -> DataFrame:
     """What to poll for each advertised feed: grain, request path and landing file prefix.
 
     ``feeds`` holds ``system_id, fetched_at, name, url`` rows of the manifest
     scan. Folder and file times come from the fetch time truncated to the
-    minute (UTC).
+    minute (UTC). ``with_host`` gives the full address in place of its path.
     """
     is_dynamic = F.col("name").isin(dynamic)
     t = F.date_trunc("minute", "fetched_at")
@@ -52,7 +52,7 @@ def feed_endpoint_plan(feeds: DataFrame, dynamic: list[str] = DYNAMIC_FEEDS) ->
         "fetched_at",
         "name",
         F.when(is_dynamic, F.lit("hour")).otherwise(F.lit("day")).alias("grain"),
-        url_path("url").alias("endpoint"),
+        (F.col("url") if with_host else url_path("url")).alias("endpoint"),
         prefix.alias("object_prefix"),
     )
 
@@ -97,27 +97,32 @@ def weather_request_build(sites: DataFrame) -> DataFrame:
 
 
 class HttpTransport:
-    """GET ``base_url + path`` and return the body as text.
+    """GET an address and return the body as text.
 
-    ``params`` are appended to the query string by the transport, so values
-    such as an API key never enter a table. ``file://`` base URLs read local
-    or mounted files, which serves recorded payloads.
+    Full addresses go to the host they name, so one transport serves the feeds
+    of many systems. With a ``base_url``, only their path is used, below it;
+    ``file://`` base URLs read local or mounted files, which serves recorded
+    payloads. ``params`` are appended to the query string by the transport, so
+    values such as an API key never enter a table.
     """
 
-    def __init__(self, base_url: str, params: dict[str, str] | None = None, timeout: float = 30.0):
+    def __init__(self, base_url: str = "", params: dict[str, str] | None = None, timeout: float = 30.0):
         self.base_url = base_url.rstrip("/")
         self.params = dict(params or {})
         self.timeout = timeout
 
-    def url(self, path: str) -> str:
-        url = self.base_url + path
-        if self.params and not url.startswith("file:"):
+    def url(self, address: str) -> str:
+        parts = urllib.parse.urlsplit(address)
+        if self.base_url.startswith("file:"):
+            return self.base_url + parts.path
+        url = self.base_url + urllib.parse.urlunsplit(("", "", *parts[2:])) if self.base_url else address
+        if self.params:
             sep = "&" if "?" in url else "?"
             url = url + sep + urllib.parse.urlencode(self.params)
         return url
 
-    def __call__(self, path: str) -> str:
-        with urllib.request.urlopen(self.url(path), timeout=self.timeout) as resp:
+    def __call__(self, address: str) -> str:
+        with urllib.request.urlopen(self.url(address), timeout=self.timeout) as resp:
             return resp.read().decode("utf-8")
 
 
@@ -190,7 +195,7 @@ def land_feeds(feeds: DataFrame, transport, root: str, dynamic: bool, staging: s
     per endpoint (``error`` set where a request failed).
     """
     chosen = dynamic_feeds(feeds) if dynamic else static_feeds(feeds)
-    plan = feed_endpoint_plan(chosen)
+    plan = feed_endpoint_plan(chosen, with_host=True)
     fetched = endpoint_fetch(plan, transport)
     rows = landed_rows(fetched, F.date_trunc("minute", "fetched_at"), with_hour=dynamic)
     rows.write.mode("overwrite").parquet(staging)

@@ -67,6 +67,18 @@ def test_fetch_and_land_through_file_transport(spark, scratch):
     assert json.loads(body) == {"data": {"name": "station_status"}}
 
 
+def test_requests_go_to_the_host_that_each_manifest_names(spark, scratch):
+    # Made up for the test: two systems whose feeds have the same path on different hosts.
+    at = dt.datetime(2026, 3, 11, 8, 0, 5)
+    scanned = spark.createDataFrame(
+        [(s, at, "station_status", f"https://{s}.test/en/s.json?v=2") for s in ("one", "two")], "system_id string, fetched_at timestamp, name string, url string"
+    )
+    live = feeds.HttpTransport(params={"key": "k"})
+    landed = feeds.land_feeds(scanned, live.url, os.path.join(scratch, "landed"), dynamic=True, staging=os.path.join(scratch, "staged"))
+    assert {(r.system_id, r.body) for r in landed.collect()} == {(s, f"https://{s}.test/en/s.json?v=2&key=k") for s in ("one", "two")}
+    assert feeds.HttpTransport("https://mirror.test/").url("https://one.test/en/s.json?v=2") == "https://mirror.test/en/s.json?v=2"
+
+
 def test_weather_requests(spark):
     sites = spark.createDataFrame([(1, 40.7127, -74.0059), (2, 5.0, -0.00001)], "city_id long, lat double, lon double")
     got = {r.city_id: r.path for r in feeds.weather_request_build(sites).collect()}
