@@ -14,9 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.clock import day_of, epoch_to_timestamp
+from dockflow.functions.clock import DAY, day_of, epoch_to_timestamp
 from dockflow.operators.gold import NETWORK_SITE, daily_station_summary, station_weather_hourly
-from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.quality import DECLARED_RULES, quality_report
 from dockflow.operators.silver import clean_station_status, clean_weather
 from dockflow.sinks.tables import PART_DAY, replace_table, write_day_clustered
@@ -81,8 +80,21 @@ def refresh_silver_station_status(
 # ---- silver weather --------------------------------------------------------------------
 
 
-def _observation_day() -> F.Column:
-    return day_of(epoch_to_timestamp("dt"))
+def touched_days(readings: DataFrame) -> list[int | None]:
+    """The UTC observation days of the readings, as days since 1970; ``None`` stands for readings without a time."""
+    day = F.unix_date(day_of(epoch_to_timestamp("dt")))
+    return [r[0] for r in readings.select(day).distinct().collect()]
+
+
+def observed_on(days: list[int | None]) -> F.Column:
+    """Whether ``dt`` falls on one of the days, as ranges by which a scan skips row groups."""
+    chosen = F.col("dt").isNull() if None in days else F.lit(False)
+    known = sorted(d for d in days if d is not None)
+    starts = [d for d in known if d - 1 not in days]
+    ends = [d for d in known if d + 1 not in days]
+    for first, last in zip(starts, ends):
+        chosen = chosen | F.col("dt").between(first * DAY, (last + 1) * DAY - 1)
+    return chosen
 
 
 def refresh_silver_weather(
@@ -100,11 +112,8 @@ def refresh_silver_weather(
         write_table(clean_weather(visible), path, SILVER_WEATHER)
         return
     day = F.lit(load_day)
-    touched = broadcast_if_small(
-        readings.where(F.col("ingest_date") == day).select(_observation_day().alias("obs_day")).distinct()
-    )
-    visible = readings.where(F.col("ingest_date") <= day)
-    rebuilt = visible.join(touched, _observation_day().eqNullSafe(touched["obs_day"]), "left_semi")
+    touched = touched_days(readings.where(F.col("ingest_date") == day))
+    rebuilt = readings.where((F.col("ingest_date") <= day) & observed_on(touched))
     write_table(clean_weather(rebuilt), path, SILVER_WEATHER, mode="partitions")
 
 

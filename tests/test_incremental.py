@@ -49,6 +49,19 @@ def test_late_load_keeps_earlier_readings_of_its_day(spark, scratch):
     assert medallion.read_day_table(spark, literal).count() == 1
 
 
+def test_a_load_reads_only_the_days_it_touches(spark, scratch):
+    start = 1770508800  # 2026-02-08 00:00 UTC
+    times = [start - 1, start, start + 86399, start + 86400, start + 3 * 86400, None]
+    path = os.path.join(scratch, "readings")
+    readings_df(spark, [reading(t, 1.0) for t in times]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    days = medallion.touched_days(stored.where(F.col("dt").isNull() | F.col("dt").isin(start, start + 86400)))
+    assert sorted(days, key=str) == [20492, 20493, None]
+    chosen = stored.where(medallion.observed_on(days))
+    assert sorted((r.dt for r in chosen.collect()), key=str) == [start, start + 86399, start + 86400, None]
+    assert f"GreaterThanOrEqual(dt,{start})" in chosen._jdf.queryExecution().toString()
+
+
 def test_weather_upsert_in_batches_equals_one_merge(spark, small_dir, scratch):
     readings = read_table(spark, small_dir, "weather_readings")
     days = incremental.load_days(readings)
