@@ -12,6 +12,7 @@ from dockflow.functions.json import is_valid_json
 from dockflow.operators.bronze import record_count
 from dockflow.operators.weather import hour_grid
 from dockflow.schemas import DYNAMIC_FEEDS, FOLDER_COLUMNS, RECORD_COUNT_ENVELOPE
+from dockflow.sinks.tables import stage
 
 
 def landed_document_triage(docs: DataFrame) -> DataFrame:
@@ -93,13 +94,21 @@ def landing_completeness(
 
 
 def static_feed_latest(docs: DataFrame) -> DataFrame:
-    """Per static feed, the newest landed document that parses (ties: smallest object name)."""
-    best = F.min(F.struct((-F.unix_micros("poll_ts")).alias("k"), "object_name", "poll_ts", "body"))
+    """Per static feed, the newest landed document that parses (ties: smallest object name).
+
+    The newest times are found first, so payloads of that time alone are
+    compared and sent on.
+    """
+    static = docs.where(F.col("hour").isNull())
+    times = static.where(is_valid_json("body")).groupBy(F.col("feed").alias("of_feed")).agg(F.max("poll_ts").alias("newest"))
+    times = stage(times, docs.sparkSession, "newest-documents")
+    # A condition inside the aggregate runs after the join, on the few rows that are left.
+    first = F.min(F.when(is_valid_json("body"), F.struct("object_name", "body")))
     return (
-        docs.where(F.col("hour").isNull() & is_valid_json("body"))
-        .groupBy("feed")
-        .agg(best.alias("b"))
-        .select("feed", *[F.col("b").getField(c).alias(c) for c in ("object_name", "poll_ts", "body")])
+        static.join(times, F.col("feed").eqNullSafe(F.col("of_feed")) & F.col("poll_ts").eqNullSafe(F.col("newest")))
+        .groupBy("feed", "poll_ts")
+        .agg(first.alias("first"))
+        .select("feed", "first.object_name", "poll_ts", "first.body")
     )
 
 

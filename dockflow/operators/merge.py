@@ -1,12 +1,13 @@
 """Keyed upserts into current-state tables.
 
-Plain Parquet has no in-place update, so a merge is one grouped aggregation
-over the stored rows and the new batch: each key keeps the row that wins by
-the table's ordering, packed into one struct and taken with ``min``. The
-winner depends only on the rows, not on batch order, so merging in any
-batches gives the same table and merging a batch twice changes nothing. The
-aggregation combines partially before its shuffle, so a hot key costs one
-row per task.
+Plain Parquet has no in-place update, so a merge is a grouped aggregation over
+the stored rows and the new batch, in two steps. The first takes the newest
+time of each key, on numbers alone, without a sort. Only the rows of that time
+are then compared by the rest of the table's ordering, packed into one struct
+and taken with ``min``. The winner depends only on the rows, not on batch
+order, so merging in any batches gives the same table and merging a batch
+twice changes nothing. Both steps combine partially before their shuffle, so a
+hot key costs one row per task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators.stations import poll_hour
+from dockflow.sinks.tables import stage
 
 LATEST_COLUMNS = [
     "station_id",
@@ -50,9 +52,17 @@ def _smallest_first(c: str, zero) -> list[Column]:
     return [F.col(c).isNull(), F.coalesce(F.col(c), F.lit(zero))]
 
 
-def _winner(rows: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
+def _winner(rows: DataFrame, keys: list[str], time: Column, order: list[Column], payload: list[str]) -> DataFrame:
+    """Per key (null-free), the row with the greatest ``time``, a number; ties go by ``order``.
+
+    The newest times are stored, so the join knows their size: few keys are
+    broadcast, and the rows then stay where they are.
+    """
+    timed = rows.withColumn("time", time)
+    newest = timed.groupBy(*keys).agg(F.max("time").alias("newest"))
+    newest = stage(newest, rows.sparkSession, "newest-times")
     packed = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    best = rows.groupBy(*keys).agg(F.min(packed).alias("best"))
+    best = timed.join(newest, keys).where(F.col("time").eqNullSafe(F.col("newest"))).groupBy(*keys).agg(F.min(packed).alias("best"))
     return best.select(*keys, *[F.col("best").getField(c).alias(c) for c in payload if c not in keys])
 
 
@@ -74,14 +84,13 @@ def merge_station_latest(state: DataFrame | None, batch_silver: DataFrame) -> Da
     if state is not None:
         rows = state.select(*LATEST_COLUMNS, "poll_hour").unionByName(rows)
     order = [
-        -F.unix_micros("reported_at"),
         -F.unix_seconds("poll_hour"),
         *_smallest_first("bikes_available", 0),
         *_smallest_first("docks_available", 0),
         *_smallest_first("ebikes_available", 0),
     ]
     payload = LATEST_COLUMNS + ["poll_hour"]
-    return _winner(rows, ["station_id"], order, payload).select(*LATEST_COLUMNS, "poll_hour")
+    return _winner(rows, ["station_id"], F.unix_micros("reported_at"), order, payload).select(*LATEST_COLUMNS, "poll_hour")
 
 
 def weather_merge_rows(silver_weather_with_load: DataFrame) -> DataFrame:
@@ -105,13 +114,11 @@ def merge_weather(state: DataFrame | None, batch: DataFrame) -> tuple[DataFrame,
         rows = state.select(*rows.columns).unionByName(rows)
     folder = F.col("year") * 1000000 + F.col("month") * 10000 + F.col("day") * 100 + F.col("hour")
     order = [
-        F.col("ingest_date").isNull(),
-        -F.coalesce(F.unix_date("ingest_date"), F.lit(0)),
         F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull(),
         -F.coalesce(folder, F.lit(0)),
         *_smallest_first("temperature", 0.0),
         *_smallest_first("weather_description", ""),
     ]
     payload = rows.columns
-    merged = _winner(rows, ["city_id", "dt"], order, payload).select(*rows.columns)
+    merged = _winner(rows, ["city_id", "dt"], F.unix_date("ingest_date"), order, payload).select(*rows.columns)
     return merged, rejected
