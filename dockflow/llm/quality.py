@@ -57,6 +57,14 @@ def size_difference(text: str | None, compressors: list[zstandard.ZstdCompressor
     return (bad - good) / (bad + good)
 
 
+def dictionary_of(samples: list[bytes], size: int) -> bytes:
+    """A trained dictionary; of too little text to train on, the text itself, which zstandard takes as well."""
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and bias of a weighted, slightly ridged logistic regression, by Newton's method."""
     scale = float(x.std()) or 1.0
@@ -95,7 +103,7 @@ def fit_quality(
     sample.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"]))
     train, held = sample[::2], sample[1::2]
     dictionaries = [
-        zstandard.train_dictionary(dictionary_bytes, [b for r in train if r["quality"] == q for b in blocks(r["text"])]).as_bytes()
+        dictionary_of([b for r in train if r["quality"] == q for b in blocks(r["text"])], dictionary_bytes)
         for q in (1, 0)
     ]
     compressors = QualityModel(*dictionaries, 0.0, 0.0).compressors()
