@@ -93,5 +93,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    models = lm_scoring.fit_models(docs, docs.join(wanted, "doc_id", "left_semi"))
+    models = lm_scoring.fit_models(spark, docs, docs.join(wanted, "doc_id", "left_semi"))
     return lm_scoring.score_documents(spark, docs, models)

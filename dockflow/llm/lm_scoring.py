@@ -1,108 +1,141 @@
 """Cross-entropy difference of documents under a target and a background model.
 
-Both are n-gram models over one vocabulary: the most frequent bytes of the
+Both are models of word pairs over one vocabulary: the frequent words of the
 lower-cased corpus, and one symbol for all others. The background model counts
-the n-grams of every document, the target model those of the documents that
-show what is wanted. They are matched: same order, same smoothing, and counts
+the pairs of every document, the target model those of the documents that show
+what is wanted. They are matched: same order, same smoothing, and counts
 scaled to the same total. A document's score is the mean difference of the
-losses of its tokens; the lower, the more it resembles the target.
+losses of its words; the lower, the more it resembles the target.
 
-Counts are summed in each task before they are shuffled. There are at most
-``SYMBOLS ** ORDER`` n-grams, which bounds what is gathered and broadcast
-whatever the size of the corpus.
+The table of pairs grows with the corpus and is never gathered. Only pairs
+that make up at least one in ``FREQUENT`` of the corpus go to every task, of
+which there can't be more than ``FREQUENT``. A document's other pairs are
+looked up by a shuffle, in which no pair has a large share of the rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ORDER = 4
-SYMBOLS = 48
-START = b"\n" * (ORDER - 1)
-TOKENS_AT_ONCE = 1 << 22
+from dockflow.sinks.tables import stage
+
+#: A word belongs to the vocabulary if it is at least one in so many words, so there are no more than that.
+VOCABULARY = 50_000
+FREQUENT = 1_000_000
+WORDS_AT_ONCE = 1 << 22
+DISTINCT_AT_ONCE = 1 << 20
 SMOOTHING = 20.0
+OTHER, START = 0, 1
+
+
+def words_of(text: str | None) -> list[str]:
+    return (text or "").lower().split()
 
 
-def encoded(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The bytes of each lower-cased text behind a fixed start; null counts as empty."""
-    for text in texts:
-        yield np.frombuffer(START + (text.as_py() or "").lower().encode(), np.uint8)
+def pairs_of(text: str | None, numbers: dict[str, int]) -> np.ndarray:
+    """The number of the pair that each word forms with the word, or the start, before it."""
+    words = words_of(text)
+    found = np.fromiter(chain((START,), map(numbers.get, words, repeat(OTHER))), np.int64, len(words) + 1)
+    return found[:-1] * (len(numbers) + 2) + found[1:]
 
 
-def ngrams(data: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each byte behind the start."""
-    symbols = symbol[data]
-    found = symbols[: len(data) - ORDER + 1].astype(np.int32)
-    for k in range(1, ORDER):
-        found = found * SYMBOLS + symbols[k : len(data) - ORDER + 1 + k]
-    return found
+def vocabulary(spark: SparkSession, docs: DataFrame) -> dict[str, int]:
+    """Numbers, from 2 on, of the frequent words of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for text in chain.from_iterable(batch.column(0) for batch in batches):
+            counts.update(words_of(text.as_py()))
+            if len(counts) >= DISTINCT_AT_ONCE:
+                yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                counts.clear()
+        if counts:
+            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stage(counted, spark, "word-counts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    frequent = counted.where(F.col("n") * VOCABULARY >= total).select("word").collect()
+    return {word: i for i, word in enumerate(sorted(r["word"] for r in frequent), START + 1)}
 
 
-def _counted(docs: DataFrame, cells: int, numbers) -> np.ndarray:
-    """How often each number occurs in all texts; ``numbers`` makes them from a text's bytes."""
+def count_pairs(docs: DataFrame, numbers: dict[str, int], name: str) -> DataFrame:
+    """``pair`` and, as ``name``, how often it occurs; a pair has several rows, one for each part of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, waiting, size = np.zeros(cells, np.int64), [], 0
-        for batch in batches:
-            for data in encoded(batch.column(0)):
-                waiting.append(numbers(data))
-                size += len(data)
-                if size >= TOKENS_AT_ONCE:
-                    totals += np.bincount(np.concatenate(waiting), minlength=cells)
-                    waiting, size = [], 0
+        waiting, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(waiting), return_counts=True)], ["pair", name])
+
+        for text in chain.from_iterable(batch.column(0) for batch in batches):
+            waiting.append(pairs_of(text.as_py(), numbers))
+            size += len(waiting[-1])
+            if size >= WORDS_AT_ONCE:
+                yield counted()
+                waiting, size = [], 0
         if waiting:
-            totals += np.bincount(np.concatenate(waiting), minlength=cells)
-        there = np.flatnonzero(totals)
-        for i in range(0, len(there), 100_000):
-            part = there[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(totals[part])], ["cell", "n"])
+            yield counted()
+
+    return docs.select("text").mapInArrow(count, f"pair long, {name} long")
 
-    summed = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(cells, np.int64)
-    totals[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return totals
 
+@dataclass(frozen=True)
+class PairModel:
+    """What both orders below pairs need: how often each word comes first in a pair, and its share of all words."""
 
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """For each byte its symbol: 1 and up for the most frequent bytes, 0 for all others."""
-    counts = _counted(docs, 256, lambda data: data[len(START) :])
-    common = np.argsort(-counts, kind="stable")[: SYMBOLS - 1]
-    symbol = np.zeros(256, np.uint8)
-    symbol[common] = np.arange(1, len(common) + 1)
-    return symbol
+    scale: float
+    first: np.ndarray
+    share: np.ndarray
 
+    @classmethod
+    def of(cls, first: np.ndarray, second: np.ndarray, total: float) -> PairModel:
+        """From counts, which are scaled to ``total``."""
+        scale = total / max(1, second.sum())
+        return cls(scale, first * scale, (second * scale + SMOOTHING / len(second)) / (total + SMOOTHING))
 
-def token_losses(counts: np.ndarray, total: float) -> np.ndarray:
-    """Loss of the last symbol of every n-gram, from counts scaled to ``total``; shorter contexts smooth longer ones."""
-    counts = counts.astype(np.float32).reshape((SYMBOLS,) * ORDER) * np.float32(total / max(1, counts.sum()))
-    share = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for order in range(1, ORDER + 1):
-        own = counts.sum(axis=tuple(range(ORDER - order))) if order < ORDER else counts
-        share = (own + SMOOTHING * share) / (own.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return -np.log(share).ravel()
+    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Loss of the second word of each pair, smoothed by its share of all words."""
+        first, second = np.divmod(pairs, len(self.share))
+        return -np.log((counts * self.scale + SMOOTHING * self.share[second]) / (self.first[first] + SMOOTHING))
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Losses of every n-gram under both models, over one vocabulary."""
+    """Two models over one vocabulary; ``pairs`` has how often each pair occurs: ``pair``, ``target``, ``background``."""
+
+    numbers: dict[str, int]
+    pairs: DataFrame
+    target: PairModel
+    background: PairModel
+
 
-    symbol: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
+def fit_models(spark: SparkSession, docs: DataFrame, target: DataFrame) -> MatchedModels:
+    """Count all word pairs of ``docs`` and of ``target``; both have ``text``."""
+    numbers = vocabulary(spark, docs)
+    size = len(numbers) + 2
+    counted = count_pairs(docs, numbers, "background").unionByName(count_pairs(target, numbers, "target"), allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "background")]
+    pairs = stage(counted.groupBy("pair").agg(*sums), spark, "word-pairs")
 
+    def by_word(word: str) -> dict[str, np.ndarray]:
+        rows = pairs.groupBy(F.expr(word).alias("word")).agg(*sums).toArrow()
+        found = {name: np.zeros(size) for name in ("target", "background")}
+        for name, counts in found.items():
+            counts[rows["word"].to_numpy()] = rows[name].to_numpy()
+        return found
 
-def fit_models(docs: DataFrame, target: DataFrame) -> MatchedModels:
-    """Count all n-grams of ``docs`` and of ``target``; both have ``text``."""
-    symbol = vocabulary(docs)
-    wanted, everything = (_counted(d, SYMBOLS**ORDER, lambda data: ngrams(data, symbol)) for d in (target, docs))
-    total = float(wanted.sum())
-    return MatchedModels(symbol, token_losses(wanted, total), token_losses(everything, total))
+    first, second = by_word(f"pair div {size}"), by_word(f"pair % {size}")
+    total = float(second["target"].sum())
+    return MatchedModels(numbers, pairs, *(PairModel.of(first[name], second[name], total) for name in ("target", "background")))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels) -> DataFrame:
@@ -111,20 +144,49 @@ def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels)
     Null and empty texts have 0 tokens and null losses. Repeated rows are
     scored each; an empty table gives no rows; other columns are ignored.
     """
-    shared = spark.sparkContext.broadcast(models)
-    names = ["n_tokens", "target_loss", "background_loss"]
+    both = (models.target, models.background)
+    total = models.pairs.agg(F.sum("background")).first()[0] or 0
+    frequent = models.pairs.where(F.col("background") * FREQUENT >= total).toArrow().sort_by("pair")
+    known = frequent["pair"].to_numpy()
+    losses = [model.losses(known, frequent[name].to_numpy()) for name, model in zip(("target", "background"), both)]
+    shared = spark.sparkContext.broadcast((models.numbers, np.append(known, -1), np.stack(losses), both))
+    kind = pa.struct(
+        [("n_tokens", pa.int64()), ("target", pa.float64()), ("background", pa.float64()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+    )
+
+    @F.arrow_udf("n_tokens long, target double, background double, pairs array<long>, times array<long>")
+    def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers, known, losses, _ = shared.value
+
+        def scored(text: str | None) -> dict:
+            pairs, times = np.unique(pairs_of(text, numbers), return_counts=True)
+            at = np.searchsorted(known[:-1], pairs)
+            there = known[at] == pairs
+            target, background = losses[:, at[there]] @ times[there]
+            return {"n_tokens": times.sum(), "target": target, "background": background, "pairs": pairs[~there], "times": times[~there]}
 
-    @F.arrow_udf("n_tokens long, target_loss double, background_loss double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value
         for texts in batches:
-            rows = []
-            for data in encoded(texts):
-                found = ngrams(data, known.symbol)
-                losses = [float(t[found].mean(dtype=np.float64)) if len(found) else None for t in (known.target, known.background)]
-                rows.append((len(found), *losses))
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.float64()))], names)
-
-    scored = docs.select("doc_id", score("text").alias("scored")).select("doc_id", "scored.*")
+            yield pa.array([scored(t.as_py()) for t in texts], kind)
+
+    @F.arrow_udf("target double, background double")
+    def loss_of(pairs: pa.Array, target: pa.Array, background: pa.Array) -> pa.Array:
+        found = [m.losses(pairs.to_numpy(), n.to_numpy()) for m, n in zip(shared.value[3], (target, background))]
+        return pa.StructArray.from_arrays([pa.array(x) for x in found], ["target", "background"])
+
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("document"), score_frequent("text").alias("scored"))
+    parts = stage(numbered.select("doc_id", "document", "scored.*"), spark, "frequent-pairs")
+    counts = [F.coalesce(name, F.lit(0)).cast("long") for name in ("target", "background")]
+    rest = (
+        parts.select("document", F.explode(F.arrays_zip("pairs", "times")).alias("rare"))
+        .select("document", F.col("rare.pairs").alias("pair"), F.col("rare.times").alias("times"))
+        .join(models.pairs, "pair", "left")
+        .select("document", "times", loss_of("pair", *counts).alias("loss"))
+        .groupBy("document")
+        .agg(*(F.sum(F.col("loss")[name] * F.col("times")).alias(f"rare_{name}") for name in ("target", "background")))
+    )
+    mean = [
+        F.when(F.col("n_tokens") > 0, (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{name}_loss")
+        for name in ("target", "background")
+    ]
+    scored = parts.join(rest, "document", "left").select("doc_id", "n_tokens", *mean)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import numpy as np
 import pytest
 
 from dockflow.llm import jobs, language_id, licenses, lm_scoring, quality, token_counts
@@ -85,16 +87,48 @@ def test_every_known_notice_is_recognised(spark):
 def test_language_model_prefers_the_target(spark, invented_words):
     rows = [(i, invented_words(80, i)) for i in range(40)] + [(i, invented_words(80, i, "ba gu zo xi qe")) for i in range(40, 80)]
     docs = spark.createDataFrame([*rows, (-1, None), (-2, "")], "doc_id long, text string")
-    models = lm_scoring.fit_models(docs, docs.where("doc_id BETWEEN 0 AND 19"))
+    models = lm_scoring.fit_models(spark, docs, docs.where("doc_id BETWEEN 0 AND 19"))
     found = {r.doc_id: r for r in lm_scoring.score_documents(spark, docs, models).collect()}
     assert max(found[i].difference for i in range(20, 40)) < min(found[i].difference for i in range(40, 80))
     assert found[-1].n_tokens == 0 and found[-2].difference is None
-    assert all(found[i].n_tokens == len(t) for i, t in rows)
-
-
-def test_token_losses_are_those_of_a_distribution():
-    import numpy as np
-
-    counts = np.random.default_rng(1).integers(0, 3, lm_scoring.SYMBOLS**lm_scoring.ORDER)
-    shares = np.exp(-lm_scoring.token_losses(counts, 1e5)).reshape(-1, lm_scoring.SYMBOLS)
-    assert np.allclose(shares.sum(axis=1), 1, atol=1e-3)
+    assert all(found[i].n_tokens == len(t.split()) for i, t in rows)
+
+
+def test_pair_losses_are_those_of_a_distribution():
+    counts = np.random.default_rng(1).integers(0, 3, (30, 30))
+    model = lm_scoring.PairModel.of(counts.sum(axis=1), counts.sum(axis=0), 1e3)
+    shares = np.exp(-model.losses(np.arange(900), counts.ravel())).reshape(30, 30)
+    assert np.allclose(shares.sum(axis=1), 1)
+
+
+@pytest.mark.parametrize("frequent", [1, 100, 1_000_000])
+def test_losses_equal_those_worked_out_pair_by_pair(spark, monkeypatch, frequent):
+    """Whether a pair is sent to all tasks or looked up by a shuffle makes no difference."""
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    monkeypatch.setattr(lm_scoring, "VOCABULARY", 12)
+    texts = ["a b a b c", "A b\nrare a", "c c c d", "b a", "a", "other words b a a", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lm_scoring.score_documents(spark, docs, lm_scoring.fit_models(spark, docs, docs.where("doc_id < 2"))).collect()
+
+    words = [(t or "").lower().split() for t in texts]
+    every = [w for line in words for w in line]
+    known = {w for w in every if every.count(w) * 12 >= len(every)}
+    lines = [["<start>", *(w if w in known else "<other>" for w in line)] for line in words]
+    total = sum(len(line) - 1 for line in lines[:2])
+
+    def loss(part, line):
+        pairs = [p for other in part for p in zip(other, other[1:])]
+        scale, smooth = total / len(pairs), lm_scoring.SMOOTHING
+        losses = []
+        for a, b in zip(line, line[1:]):
+            share = (scale * sum(y == b for _, y in pairs) + smooth / (len(known) + 2)) / (total + smooth)
+            losses.append(-math.log((scale * pairs.count((a, b)) + smooth * share) / (scale * sum(x == a for x, _ in pairs) + smooth)))
+        return sum(losses) / len(losses)
+
+    for row in found:
+        line = lines[row.doc_id]
+        if len(line) == 1:
+            assert (row.n_tokens, row.difference) == (0, None)
+        else:
+            assert row.n_tokens == len(line) - 1
+            assert row.target_loss == pytest.approx(loss(lines[:2], line)) and row.background_loss == pytest.approx(loss(lines, line))
