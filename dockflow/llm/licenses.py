@@ -19,8 +19,38 @@ from pyspark.sql import functions as F
 SENTENCE_END = r"(?<=[.!?:|*&%$#])\s+|\n\s*\n|\n(?=This |Licensed |Released |All )"
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+_BSD_END = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT '
+    "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+
 #: Licences and the wordings of their notices.
 NOTICES = {
+    "BSD-2-Clause": [_BSD_START + _BSD_END],
+    "BSD-3-Clause": [
+        f"{_BSD_START}3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        f"derived from this software without specific prior written permission. {_BSD_END}"
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ],
+    "AGPL-3.0-or-later": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
@@ -45,8 +75,9 @@ NOTICES = {
 
 
 def notice_sentences(notice: str) -> list[str]:
+    """Normalised sentences; parts without a letter, such as the numbers of a list, are none."""
     parts = (re.sub(r"[\W_]+", " ", part.lower()).strip() for part in re.split(SENTENCE_END, notice))
-    return [part for part in parts if part]
+    return [part for part in parts if re.search("[a-z]", part)]
 
 
 def compile_rules(notices: dict[str, list[str]]) -> tuple[dict[str, int], list[tuple[str, list[int]]]]:

@@ -143,6 +143,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels)
 
     Null and empty texts have 0 tokens and null losses. Repeated rows are
     scored each; an empty table gives no rows; other columns are ignored.
+    Documents that the target model counted know their own pairs and score
+    lower than they would unseen, so compare them with each other only.
     """
     both = (models.target, models.background)
     total = models.pairs.agg(F.sum("background")).first()[0] or 0

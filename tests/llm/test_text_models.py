@@ -84,6 +84,13 @@ def test_every_known_notice_is_recognised(spark):
     assert all(name in r.licenses for r, (_, _, name) in zip(found, rows))
 
 
+def test_longer_notice_is_not_taken_for_the_shorter_one(spark):
+    notice = licenses.NOTICES["BSD-3-Clause"][0]
+    without_names = licenses.NOTICES["BSD-2-Clause"][0]
+    docs = spark.createDataFrame([(1, notice), (2, without_names)], "doc_id long, text string")
+    assert [r.licenses for r in licenses.find_licenses(docs).collect()] == [["BSD-3-Clause"], ["BSD-2-Clause"]]
+
+
 def test_language_model_prefers_the_target(spark, invented_words):
     rows = [(i, invented_words(80, i)) for i in range(40)] + [(i, invented_words(80, i, "ba gu zo xi qe")) for i in range(40, 80)]
     docs = spark.createDataFrame([*rows, (-1, None), (-2, "")], "doc_id long, text string")
