@@ -1,16 +1,18 @@
 """Cross-entropy difference of documents under a target and a background model.
 
-Both are models of word pairs over one vocabulary: the frequent words of the
-lower-cased corpus, and one symbol for all others. The background model counts
-the pairs of every document, the target model those of the documents that show
-what is wanted. They are matched: same order, same smoothing, and counts
-scaled to the same total. A document's score is the mean difference of the
-losses of its words; the lower, the more it resembles the target.
-
-The table of pairs grows with the corpus and is never gathered. Only pairs
-that make up at least one in ``FREQUENT`` of the corpus go to every task, of
-which there can't be more than ``FREQUENT``. A document's other pairs are
-looked up by a shuffle, in which no pair has a large share of the rows.
+Both are models of word pairs over all words of the lower-cased corpus. The
+background model counts the pairs of every document, the target model those of
+the documents that show what is wanted. They are matched: same order, same
+smoothing, and counts scaled to the same total. A document's score is the mean
+difference of the losses of its words; the lower, the more it resembles the
+target.
+
+Frequent words have numbers from a table that every task holds, all others a
+63-bit hash. The tables of words and pairs grow with the corpus and are never
+gathered. Only pairs that make up at least one in ``FREQUENT`` of the corpus go
+to every task, of which there can't be more than ``FREQUENT``. A document's
+other pairs are looked up by a shuffle, in which no pair has a large share of
+the rows.
 """
 
 from __future__ import annotations
@@ -18,37 +20,55 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.sinks.tables import stage
 
-#: A word belongs to the vocabulary if it is at least one in so many words, so there are no more than that.
+#: A word's counts go to every task if it is at least one in so many words, so there are no more than that.
 VOCABULARY = 50_000
 FREQUENT = 1_000_000
 WORDS_AT_ONCE = 1 << 22
 DISTINCT_AT_ONCE = 1 << 20
+HASHES_KEPT = 1 << 18
 SMOOTHING = 20.0
-OTHER, START = 0, 1
+START = 0
+PAIR = ["first", "second"]
+MODELS = ("target", "background")
+
+
+class WordNumbers(dict):
+    """Numbers of words: those given, from 1 on, and for any other word a negative one made from its hash."""
+
+    def __missing__(self, word: str) -> int:
+        number = -1 - (xxhash.xxh64_intdigest(word) >> 1)
+        if len(self) < VOCABULARY + HASHES_KEPT:
+            self[word] = number
+        return number
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def pairs_of(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    """The number of the pair that each word forms with the word, or the start, before it."""
+def numbers_of(text: str | None, numbers: WordNumbers) -> np.ndarray:
+    """The start and then every word, as numbers; each forms a pair with the one after it."""
     words = words_of(text)
-    found = np.fromiter(chain((START,), map(numbers.get, words, repeat(OTHER))), np.int64, len(words) + 1)
-    return found[:-1] * (len(numbers) + 2) + found[1:]
+    return np.fromiter(chain((START,), map(numbers.__getitem__, words)), np.int64, len(words) + 1)
+
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair, to sort and search by; different pairs can share one."""
+    return first * np.int64(0x1E3779B97F4A7C15) + second
 
-def vocabulary(spark: SparkSession, docs: DataFrame) -> dict[str, int]:
-    """Numbers, from 2 on, of the frequent words of all texts."""
+
+def frequent_words(spark: SparkSession, docs: DataFrame) -> WordNumbers:
+    """Numbers of the frequent words of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -64,78 +84,96 @@ def vocabulary(spark: SparkSession, docs: DataFrame) -> dict[str, int]:
     counted = stage(counted, spark, "word-counts")
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = counted.where(F.col("n") * VOCABULARY >= total).select("word").collect()
-    return {word: i for i, word in enumerate(sorted(r["word"] for r in frequent), START + 1)}
+    return WordNumbers({word: i for i, word in enumerate(sorted(r["word"] for r in frequent), START + 1)})
 
 
-def count_pairs(docs: DataFrame, numbers: dict[str, int], name: str) -> DataFrame:
-    """``pair`` and, as ``name``, how often it occurs; a pair has several rows, one for each part of the texts."""
+def count_pairs(docs: DataFrame, numbers: WordNumbers, name: str) -> DataFrame:
+    """``first`` and ``second`` word and, as ``name``, how often they follow each other; a pair has several rows, one for each part of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(waiting), return_counts=True)], ["pair", name])
+            first, second = (np.concatenate(x) for x in zip(*waiting))
+            pairs = pa.table([first, second], PAIR).group_by(PAIR).aggregate([([], "count_all")]).combine_chunks()
+            return pa.RecordBatch.from_arrays([pairs[c].combine_chunks() for c in (*PAIR, "count_all")], [*PAIR, name])
 
         for text in chain.from_iterable(batch.column(0) for batch in batches):
-            waiting.append(pairs_of(text.as_py(), numbers))
-            size += len(waiting[-1])
+            found = numbers_of(text.as_py(), numbers)
+            waiting.append((found[:-1], found[1:]))
+            size += len(found)
             if size >= WORDS_AT_ONCE:
                 yield counted()
                 waiting, size = [], 0
         if waiting:
             yield counted()
 
-    return docs.select("text").mapInArrow(count, f"pair long, {name} long")
+    return docs.select("text").mapInArrow(count, f"first long, second long, {name} long")
 
 
 @dataclass(frozen=True)
 class PairModel:
-    """What both orders below pairs need: how often each word comes first in a pair, and its share of all words."""
+    """How likely a word follows another: counts are scaled to ``total`` and smoothed by the word's share of all ``words``."""
 
     scale: float
-    first: np.ndarray
-    share: np.ndarray
+    total: float
+    words: int
 
     @classmethod
-    def of(cls, first: np.ndarray, second: np.ndarray, total: float) -> PairModel:
-        """From counts, which are scaled to ``total``."""
-        scale = total / max(1, second.sum())
-        return cls(scale, first * scale, (second * scale + SMOOTHING / len(second)) / (total + SMOOTHING))
+    def of(cls, counted: float, total: float, words: int) -> PairModel:
+        """From the number of pairs counted, which are scaled to ``total``."""
+        return cls(total / max(1, counted), total, words)
 
-    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Loss of the second word of each pair, smoothed by its share of all words."""
-        first, second = np.divmod(pairs, len(self.share))
-        return -np.log((counts * self.scale + SMOOTHING * self.share[second]) / (self.first[first] + SMOOTHING))
+    def likelihood(self, pair, first, second):
+        """From how often the pair, its first word as a first and its second as a second one occur: numbers, arrays or columns."""
+        share = (second * self.scale + SMOOTHING / self.words) / (self.total + SMOOTHING)
+        return (pair * self.scale + SMOOTHING * share) / (first * self.scale + SMOOTHING)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Two models over one vocabulary; ``pairs`` has how often each pair occurs: ``pair``, ``target``, ``background``."""
+    """Two models over the same words.
+
+    ``words`` has, for either place in a pair, how often each word takes it,
+    and ``pairs`` the losses of every pair counted, with its ``background`` count.
+    """
 
-    numbers: dict[str, int]
+    numbers: WordNumbers
+    words: dict[str, DataFrame]
     pairs: DataFrame
     target: PairModel
     background: PairModel
 
 
+def with_losses(pairs: DataFrame, words: dict[str, DataFrame], models: dict[str, PairModel]) -> DataFrame:
+    """Add ``target_loss`` and ``background_loss`` to pairs with their counts; words never counted have counts of 0.
+
+    Counts of frequent words are sent to all tasks and those of others joined
+    by a shuffle, so no word brings many rows to one task.
+    """
+    for place, counts in words.items():
+        frequent = F.col(place) >= START
+        shared = pairs.where(frequent).join(F.broadcast(counts.where(frequent)), place, "left")
+        pairs = shared.unionByName(pairs.where(~frequent).join(counts.where(~frequent), place, "left"))
+    of = {name: [F.col(name), *(F.coalesce(f"{place}_{name}", F.lit(0)) for place in PAIR)] for name in models}
+    losses = {f"{name}_loss": -F.log(model.likelihood(*of[name])) for name, model in models.items()}
+    return pairs.withColumns(losses).drop(*(f"{place}_{name}" for place in PAIR for name in models))
+
+
 def fit_models(spark: SparkSession, docs: DataFrame, target: DataFrame) -> MatchedModels:
     """Count all word pairs of ``docs`` and of ``target``; both have ``text``."""
-    numbers = vocabulary(spark, docs)
-    size = len(numbers) + 2
+    numbers = frequent_words(spark, docs)
     counted = count_pairs(docs, numbers, "background").unionByName(count_pairs(target, numbers, "target"), allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "background")]
-    pairs = stage(counted.groupBy("pair").agg(*sums), spark, "word-pairs")
-
-    def by_word(word: str) -> dict[str, np.ndarray]:
-        rows = pairs.groupBy(F.expr(word).alias("word")).agg(*sums).toArrow()
-        found = {name: np.zeros(size) for name in ("target", "background")}
-        for name, counts in found.items():
-            counts[rows["word"].to_numpy()] = rows[name].to_numpy()
-        return found
-
-    first, second = by_word(f"pair div {size}"), by_word(f"pair % {size}")
-    total = float(second["target"].sum())
-    return MatchedModels(numbers, pairs, *(PairModel.of(first[name], second[name], total) for name in ("target", "background")))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS]
+    pairs = stage(counted.groupBy(*PAIR).agg(*sums), spark, "word-pairs")
+    words = {
+        place: stage(pairs.groupBy(place).agg(*(F.sum(name).alias(f"{place}_{name}") for name in MODELS)), spark, f"{place}-words") for place in PAIR
+    }
+    totals = words["second"].agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"second_{name}"), F.lit(0)).alias(name) for name in MODELS)).first()
+    # Besides the words counted there are the start and any word not seen yet.
+    models = {name: PairModel.of(totals[name], float(totals["target"]), totals["words"] + 2) for name in MODELS}
+    losses = with_losses(pairs, words, models).drop("target")
+    return MatchedModels(numbers, words, stage(losses, spark, "pair-losses"), **models)
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels) -> DataFrame:
@@ -146,49 +184,48 @@ def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels)
     Documents that the target model counted know their own pairs and score
     lower than they would unseen, so compare them with each other only.
     """
-    both = (models.target, models.background)
     total = models.pairs.agg(F.sum("background")).first()[0] or 0
-    frequent = models.pairs.where(F.col("background") * FREQUENT >= total).toArrow().sort_by("pair")
-    known = frequent["pair"].to_numpy()
-    losses = [model.losses(known, frequent[name].to_numpy()) for name, model in zip(("target", "background"), both)]
-    shared = spark.sparkContext.broadcast((models.numbers, np.append(known, -1), np.stack(losses), both))
+    frequent = models.pairs.where(F.col("background") * FREQUENT >= total).toArrow()
+    first, second, *losses = (frequent[c].to_numpy() for c in (*PAIR, *(f"{name}_loss" for name in MODELS)))
+    order = np.argsort(pair_keys(first, second))
+    known = np.stack([np.append(x[order], START) for x in (first, second)])
+    shared = spark.sparkContext.broadcast((models.numbers, known, np.stack(losses)[:, order]))
+    several = pa.list_(pa.int64())
     kind = pa.struct(
-        [("n_tokens", pa.int64()), ("target", pa.float64()), ("background", pa.float64()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+        [("n_tokens", pa.int64()), ("target", pa.float64()), ("background", pa.float64()), ("first", several), ("second", several), ("times", several)]
     )
 
-    @F.arrow_udf("n_tokens long, target double, background double, pairs array<long>, times array<long>")
+    @F.arrow_udf("n_tokens long, target double, background double, first array<long>, second array<long>, times array<long>")
     def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers, known, losses, _ = shared.value
+        numbers, known, losses = shared.value
+        keys = pair_keys(*known[:, :-1])
 
         def scored(text: str | None) -> dict:
-            pairs, times = np.unique(pairs_of(text, numbers), return_counts=True)
-            at = np.searchsorted(known[:-1], pairs)
-            there = known[at] == pairs
+            found = numbers_of(text, numbers)
+            pairs = np.stack([found[:-1], found[1:]])
+            own, where, times = np.unique(pair_keys(*pairs), return_index=True, return_counts=True)
+            pairs, at = pairs[:, where], np.searchsorted(keys, own)
+            there = (known[:, at] == pairs).all(axis=0)
             target, background = losses[:, at[there]] @ times[there]
-            return {"n_tokens": times.sum(), "target": target, "background": background, "pairs": pairs[~there], "times": times[~there]}
+            first, second = pairs[:, ~there]
+            return {"n_tokens": times.sum(), "target": target, "background": background, "first": first, "second": second, "times": times[~there]}
 
         for texts in batches:
             yield pa.array([scored(t.as_py()) for t in texts], kind)
 
-    @F.arrow_udf("target double, background double")
-    def loss_of(pairs: pa.Array, target: pa.Array, background: pa.Array) -> pa.Array:
-        found = [m.losses(pairs.to_numpy(), n.to_numpy()) for m, n in zip(shared.value[3], (target, background))]
-        return pa.StructArray.from_arrays([pa.array(x) for x in found], ["target", "background"])
-
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("document"), score_frequent("text").alias("scored"))
     parts = stage(numbered.select("doc_id", "document", "scored.*"), spark, "frequent-pairs")
-    counts = [F.coalesce(name, F.lit(0)).cast("long") for name in ("target", "background")]
-    rest = (
-        parts.select("document", F.explode(F.arrays_zip("pairs", "times")).alias("rare"))
-        .select("document", F.col("rare.pairs").alias("pair"), F.col("rare.times").alias("times"))
-        .join(models.pairs, "pair", "left")
-        .select("document", "times", loss_of("pair", *counts).alias("loss"))
-        .groupBy("document")
-        .agg(*(F.sum(F.col("loss")[name] * F.col("times")).alias(f"rare_{name}") for name in ("target", "background")))
-    )
+    rare = parts.select("document", F.inline(F.arrays_zip(*PAIR, "times")))
+    summed = [F.sum(F.col(f"{name}_loss") * F.col("times")).alias(f"rare_{name}") for name in MODELS]
+    unseen = F.count_if(F.col("background").isNull()).alias("unseen")
+    rest = stage(rare.join(models.pairs, PAIR, "left").groupBy("document").agg(*summed, unseen), spark, "rare-pairs")
+    if not rest.where("unseen > 0").isEmpty():
+        never = rare.join(models.pairs, PAIR, "left_anti").withColumns({name: F.lit(0) for name in MODELS})
+        losses_of_unseen = with_losses(never, models.words, {name: getattr(models, name) for name in MODELS})
+        both = rest.drop("unseen").unionByName(losses_of_unseen.groupBy("document").agg(*summed))
+        rest = both.groupBy("document").agg(*(F.sum(f"rare_{name}").alias(f"rare_{name}") for name in MODELS))
     mean = [
-        F.when(F.col("n_tokens") > 0, (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{name}_loss")
-        for name in ("target", "background")
+        F.when(F.col("n_tokens") > 0, (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{name}_loss") for name in MODELS
     ]
     scored = parts.join(rest, "document", "left").select("doc_id", "n_tokens", *mean)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -103,11 +103,19 @@ def test_language_model_prefers_the_target(spark, invented_words):
 
 def test_pair_losses_are_those_of_a_distribution():
     counts = np.random.default_rng(1).integers(0, 3, (30, 30))
-    model = lm_scoring.PairModel.of(counts.sum(axis=1), counts.sum(axis=0), 1e3)
-    shares = np.exp(-model.losses(np.arange(900), counts.ravel())).reshape(30, 30)
+    model = lm_scoring.PairModel.of(counts.sum(), 1e3, 30)
+    shares = model.likelihood(counts, counts.sum(axis=1)[:, None], counts.sum(axis=0))
     assert np.allclose(shares.sum(axis=1), 1)
 
 
+def test_rare_words_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "VOCABULARY", 2)
+    docs = spark.createDataFrame([(1, "the the the red fox"), (2, "the the the old owl")], "doc_id long, text string")
+    found = lm_scoring.score_documents(spark, docs, lm_scoring.fit_models(spark, docs, docs.where("doc_id = 1"))).collect()
+    scores = {r.doc_id: r.difference for r in found}
+    assert scores[1] < scores[2]
+
+
 @pytest.mark.parametrize("frequent", [1, 100, 1_000_000])
 def test_losses_equal_those_worked_out_pair_by_pair(spark, monkeypatch, frequent):
     """Whether a pair is sent to all tasks or looked up by a shuffle makes no difference."""
@@ -115,12 +123,14 @@ def test_losses_equal_those_worked_out_pair_by_pair(spark, monkeypatch, frequent
     monkeypatch.setattr(lm_scoring, "VOCABULARY", 12)
     texts = ["a b a b c", "A b\nrare a", "c c c d", "b a", "a", "other words b a a", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = lm_scoring.score_documents(spark, docs, lm_scoring.fit_models(spark, docs, docs.where("doc_id < 2"))).collect()
+    models = lm_scoring.fit_models(spark, docs, docs.where("doc_id < 2"))
+    new = spark.createDataFrame([(8, "a c never seen"), (9, "other b rare")], "doc_id long, text string")
+    found = lm_scoring.score_documents(spark, docs.unionByName(new), models).collect()
 
     words = [(t or "").lower().split() for t in texts]
-    every = [w for line in words for w in line]
-    known = {w for w in every if every.count(w) * 12 >= len(every)}
-    lines = [["<start>", *(w if w in known else "<other>" for w in line)] for line in words]
+    known = {w for line in words for w in line}
+    lines = [["<start>", *line] for line in words]
+    asked = lines + [["<start>", *r.text.split()] for r in new.collect()]
     total = sum(len(line) - 1 for line in lines[:2])
 
     def loss(part, line):
@@ -133,7 +143,7 @@ def test_losses_equal_those_worked_out_pair_by_pair(spark, monkeypatch, frequent
         return sum(losses) / len(losses)
 
     for row in found:
-        line = lines[row.doc_id]
+        line = asked[row.doc_id]
         if len(line) == 1:
             assert (row.n_tokens, row.difference) == (0, None)
         else:
