@@ -22,6 +22,7 @@ from dockflow.llm import (
     lm_scoring,
     mixing,
     quality,
+    repetition,
     simhash,
     token_counts,
 )
@@ -82,6 +83,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", F.inline("passages"))
 
 
+def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is kept for that."""
+    return repetition.judge_repetition(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notices each document holds."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
