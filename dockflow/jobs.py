@@ -19,13 +19,17 @@ from pyspark.sql import types as T
 from dockflow.functions.json import is_valid_json
 from dockflow.functions.paths import WEATHER_ROOT, object_prefix, weather_request_path
 from dockflow.operators import (
+    alerts,
     bronze,
+    directory,
+    drift,
     feeds,
     gold,
     insights,
     landing,
     merge,
     models,
+    neighbours,
     quality,
     sequences,
     silver,
@@ -35,7 +39,7 @@ from dockflow.operators import (
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table
+from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table, stage
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -262,6 +266,46 @@ def alerts_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.alerts_by_station_day(_compact(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS))
 
 
+def station_alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the landed alerts, then merge them into the periods during which each station was affected."""
+    use_utc(spark)
+    return alerts.station_alert_periods(_compact(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS))
+
+
+def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the landed feeds with its value types and when each was seen."""
+    use_utc(spark)
+    return drift.feed_field_drift(_documents(spark, data_dir))
+
+
+# ---- station directory -------------------------------------------------------------------
+
+
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, position, capacity and region of every station that the static feeds ever listed."""
+    use_utc(spark)
+    return directory.station_directory(_documents(spark, data_dir))
+
+
+def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.station_hourly(_silver_status(spark, data_dir))
+
+
+def region_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes against capacity per region and hour; polled stations that the directory lacks are stored apart."""
+    use_utc(spark)
+    hourly = stage(_station_hours(spark, data_dir), spark, "station-hours")
+    listed = stage(station_directory(spark, data_dir), spark, "station-directory")
+    directory.unlisted_stations(hourly, listed).write.parquet(work_dir(spark, "unlisted-stations"))
+    return directory.region_hourly_occupancy(hourly, listed)
+
+
+def empty_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour in which a station had no bikes, the nearest other station that had some."""
+    use_utc(spark)
+    return neighbours.empty_station_alternatives(spark, _station_hours(spark, data_dir), station_directory(spark, data_dir))
+
+
 # ---- manifests and requests -------------------------------------------------------------
 
 
@@ -364,6 +408,21 @@ def station_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.station_outage_sessions(_silver_status(spark, data_dir))
 
 
+def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken from and returned to each station per hour, from the changes between its reports."""
+    use_utc(spark)
+    return sequences.station_hourly_flow(_silver_status(spark, data_dir))
+
+
+SNAPSHOT_HOURS = (dt.datetime(2026, 2, 20, 1), dt.datetime(2026, 3, 11))
+
+
+def station_hourly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest report at every full hour from 2026-02-20 01:00 to 2026-03-11 00:00."""
+    use_utc(spark)
+    return sequences.station_hourly_snapshots(_silver_status(spark, data_dir), *SNAPSHOT_HOURS)
+
+
 def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of bikes available per station."""
     use_utc(spark)

@@ -10,10 +10,13 @@ station-day, windowed per station and joined back on the segment key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.clock import day_of
+from dockflow.functions.clock import HOUR, day_of, floor_hour, utc_literal
+from dockflow.operators.stations import poll_hour
 
 CHANGE_VALUES = ["bikes_available", "ebikes_available", "docks_available", "is_installed", "is_renting", "is_returning"]
 
@@ -120,3 +123,66 @@ def station_outage_sessions(silver: DataFrame) -> DataFrame:
             (F.unix_seconds("ended_at") - F.unix_seconds("started_at")).alias("duration_seconds"),
         )
     )
+
+
+def station_hourly_flow(silver: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per hour, from the changes between successive reports.
+
+    Reports are made distinct on (station, time, bikes) and ordered by time,
+    then bikes. A change counts in the hour of the later report, however old
+    the earlier one is. Reports without a time (or with epoch 0) or without a
+    count of bikes are left out.
+    """
+    known = "station_id IS NOT NULL AND unix_seconds(reported_at) <> 0 AND bikes_available >= 0"
+    rows = silver.where(known).select("station_id", "reported_at", "bikes_available").distinct()
+    rows = rows.withColumn("seg", day_of("reported_at"))
+    in_seg = Window.partitionBy("station_id", "seg").orderBy("reported_at", "bikes_available")
+    last = F.max(F.struct("reported_at", "bikes_available"))["bikes_available"]
+    segs = rows.groupBy("station_id", "seg").agg(last.alias("last_bikes"))
+    before = segs.select("station_id", "seg", F.lag("last_bikes").over(Window.partitionBy("station_id").orderBy("seg")).alias("carried"))
+    previous = rows.withColumn("previous", F.lag("bikes_available").over(in_seg)).join(before, ["station_id", "seg"])
+    change = F.col("bikes_available") - F.coalesce("previous", "carried")
+    return (
+        previous.select("station_id", floor_hour("reported_at").alias("data_hour"), change.alias("change"))
+        .where("change IS NOT NULL")
+        .groupBy("station_id", "data_hour")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("bikes_taken"),
+            F.sum(F.greatest("change", F.lit(0))).alias("bikes_returned"),
+        )
+    )
+
+
+def station_hourly_snapshots(silver: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Each station's latest report at every full hour from ``first`` to ``last``, however old it is.
+
+    Reports are first reduced to the one that counts for the next full hour, as
+    in the current-state table: the newest, ties to the latest folder hour, then
+    the fewest bikes, docks and e-bikes, nulls last. A gap repeats the report
+    before it, so the ordered step holds one row per station and hour.
+    """
+    counts = ["bikes_available", "docks_available", "ebikes_available"]
+    ranked = [F.struct(F.col(c).isNull(), F.col(c)) for c in counts]
+    order = F.struct(-F.unix_seconds("reported_at"), -F.unix_seconds(poll_hour()), *ranked)
+    next_hour = F.timestamp_seconds(F.ceil(F.unix_seconds("reported_at") / HOUR) * HOUR)
+    latest = (
+        silver.where("station_id IS NOT NULL AND unix_seconds(reported_at) <> 0")
+        .withColumn("snapshot_at", F.greatest(next_hour, utc_literal(first)))
+        .where(F.col("snapshot_at") <= utc_literal(last))
+        .groupBy("station_id", "snapshot_at")
+        .agg(F.min_by(F.struct("reported_at", *counts), order).alias("latest"))
+    )
+    hours = F.sequence(F.min("snapshot_at"), utc_literal(last), F.expr("INTERVAL 1 HOUR"))
+    grid = latest.groupBy("station_id").agg(hours.alias("hours")).select("station_id", F.explode("hours").alias("snapshot_at"))
+    so_far = F.last("latest", ignorenulls=True).over(Window.partitionBy("station_id").orderBy("snapshot_at"))
+    series = grid.join(latest, ["station_id", "snapshot_at"], "left").withColumn("latest", so_far)
+    return series.select(
+        "station_id",
+        "snapshot_at",
+        "latest.reported_at",
+        (F.unix_seconds("snapshot_at") - F.unix_seconds("latest.reported_at")).alias("age_seconds"),
+        "latest.bikes_available",
+        "latest.ebikes_available",
+        "latest.docks_available",
+    )
