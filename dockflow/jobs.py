@@ -689,11 +689,16 @@ def land_static_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded weather of every configured site and polled minute; return the stored table."""
+    """Land the recorded weather of every configured site and polled minute; return the stored table.
+
+    Malformed payloads are landed like others. Those of no configured site, and
+    repeated ones, are stored apart with the reason.
+    """
     use_utc(spark)
     docs = _documents(spark, data_dir).where(F.col("feed") == "weather")
-    coord = F.from_json("body", "coord struct<lat: double, lon: double>")["coord"]
-    asked = docs.withColumn("endpoint", weather_request_path(coord["lat"], coord["lon"])).where("endpoint IS NOT NULL")
+    position = feeds.weather_position("body")
+    path = F.when(position["lat"].isNotNull() & position["lon"].isNotNull(), weather_request_path(position["lat"], position["lon"]))
+    asked = docs.withColumn("endpoint", path)
     sites = read_table(spark, data_dir, "weather_sites")
     polls = asked.select("endpoint", "poll_ts").distinct()
     prefix = object_prefix(F.lit(WEATHER_ROOT), F.lit("weather"), F.col("poll_ts"), True, name_folder=False)
@@ -703,6 +708,7 @@ def land_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("object_prefix", prefix)
     )
     keys = ["endpoint", "poll_ts"]
+    feeds.unlanded_recordings(asked, requests, keys).write.parquet(work_dir(spark, "unlanded-weather"))
     root, unanswered = work_dir(spark, "landed-weather"), work_dir(spark, "unanswered")
     return feeds.land_recorded(requests, feeds.first_recordings(asked, keys), keys, root, unanswered, "hour")
 

@@ -269,3 +269,22 @@ def first_recordings(documents: DataFrame, keys: list[str]) -> DataFrame:
     """One payload for each request: of copies landed in the same minute, the first by name."""
     first = documents.groupBy(*keys).agg(F.min("object_name").alias("object_name")).select("object_name")
     return documents.join(first, "object_name", "left_semi").select(*keys, "body")
+
+
+def unlanded_recordings(documents: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Recorded payloads that aren't landed, with the ``reason``.
+
+    ``unassigned``: no request asks for them. ``repeated``: another copy answers
+    the same request. Together with the landed ones these are all ``documents``.
+    """
+    asked = requests.select(*keys).distinct()
+    answers = documents.join(asked, keys, "left_semi")
+    first = answers.groupBy(*keys).agg(F.min("object_name").alias("object_name")).select("object_name")
+    repeated = answers.join(first, "object_name", "left_anti").select("object_name", "poll_ts", "body", F.lit("repeated").alias("reason"))
+    unassigned = documents.join(asked, keys, "left_anti").select("object_name", "poll_ts", "body", F.lit("unassigned").alias("reason"))
+    return repeated.unionByName(unassigned)
+
+
+def weather_position(body: str) -> F.Column:
+    """``lat`` and ``lon`` of a weather payload, also of one that is cut off after them."""
+    return F.from_json(F.regexp_extract(body, r'"coord"\s*:\s*(\{[^{}]*\})', 1), "lat double, lon double")

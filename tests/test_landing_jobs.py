@@ -42,6 +42,24 @@ def test_landed_bodies_equal_their_recordings(spark, mid_dir, job):
         assert {(r.feed, r.poll_ts) for r in rows} == {(feed, at) for feed, at, _ in recorded if (feed, at.date()) in advertised}
 
 
+def test_every_weather_payload_is_landed_repeated_or_unassigned(spark):
+    at = dt.datetime(2026, 3, 11, 8, 0)
+    good = '{"coord": {"lon": 1.5, "lat": 2.0}, "main": {"temp": 1.0}}'
+    # Made up for the test: payloads that are cut off, before or after their position.
+    bodies = {"a": good, "b": good, "c": good[:45], "d": good[:20], "e": good.replace("1.5", "7.5")}
+    docs = spark.createDataFrame([(k, at if k != "c" else at + dt.timedelta(hours=1), v) for k, v in bodies.items()], "object_name string, poll_ts timestamp, body string")
+    found = feeds.weather_position("body")
+    docs = docs.withColumn("site", F.concat_ws("/", found["lat"], found["lon"]))
+    requests = docs.select("site", "poll_ts").where("site = '2.0/1.5'").distinct()
+    left = {(r.object_name, r.reason) for r in feeds.unlanded_recordings(docs, requests, ["site", "poll_ts"]).collect()}
+    assert left == {("b", "repeated"), ("d", "unassigned"), ("e", "unassigned")}
+
+
+def test_malformed_weather_is_landed(spark, mid_dir):
+    docs = read_table(spark, mid_dir, "feed_documents").where("feed = 'weather'")
+    assert {r.body for r in jobs.land_weather(spark, mid_dir).collect()} == {r.body for r in docs.collect()}
+
+
 def test_equal_paths_of_two_systems_stay_apart(spark, scratch):
     at = dt.datetime(2026, 3, 11, 8, 0)
     # Made up for the test: two systems whose addresses differ in the host only.
