@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, by SimHash over windows as long as each item.
 
 A window of a document has as many words as the benchmark item it is compared
-with. Window and item fingerprints within a radius are found through blocks:
+with; a document with fewer words is one window. Window and item fingerprints within a radius are found through blocks:
 fingerprints that differ in up to ``RADIUS`` of 64 bits differ in at most
 ``RADIUS // BLOCKS`` bits of at least one block, so looking up every block
 misses none. Each pair found is then verified by the exact weighted overlap of
@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.sinks.tables import stage
+
 WORD = re.compile(r"\w+")
 BLOCKS = 8
 RADIUS = 16
@@ -51,11 +53,12 @@ def window_prints(sums: np.ndarray, starts: np.ndarray, words: int) -> np.ndarra
 
 
 class Items:
-    """Benchmark items, by their number of words and by their shingles."""
+    """Benchmark items, by their number of words and by their shingles; each is known by its place in the list."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int):
+    def __init__(self, items: list[tuple[int | None, str]], shingle: int):
         self.shingle = shingle
-        self.words = {item: words for item, text in items if (words := words_of(text))}
+        self.ids = [item_id for item_id, _ in items]
+        self.words = {item: words for item, (_, text) in enumerate(items) if (words := words_of(text))}
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for words in self.words.values() for w in words}), 1)}
         self.shingles = {item: Counter(self._cut(self._codes(words), len(words))) for item, words in self.words.items()}
         self.lengths_with: dict[tuple[int, ...], set[int]] = defaultdict(set)
@@ -78,15 +81,15 @@ class Items:
         return [tuple(codes[i : i + size]) for i in range(len(codes) - size + 1)]
 
     def candidate_windows(self, codes: list[int]) -> dict[int, np.ndarray]:
-        """By window length, the starts of windows that share a shingle with an item of that length."""
+        """By item length, the starts of windows that share a shingle with an item of that length."""
         known = np.array(codes) > 0
         starts: dict[int, list[np.ndarray]] = defaultdict(list)
         for size in self.sizes:
             run = np.convolve(known, np.ones(size, int))[size - 1 : len(codes)] == size
             for at in np.flatnonzero(run):
                 for n in self.lengths_with.get(tuple(codes[at : at + size]), ()):
-                    if n <= len(codes):
-                        starts[n].append(np.arange(max(0, at + size - n), min(at, len(codes) - n) + 1))
+                    width = min(n, len(codes))
+                    starts[n].append(np.arange(max(0, at + size - width), min(at, len(codes) - width) + 1))
         return {n: np.unique(np.concatenate(s)) for n, s in starts.items()}
 
     @staticmethod
@@ -107,14 +110,14 @@ class Items:
         windows = self.candidate_windows(codes) if words else {}
         sums = bit_sums(words) if windows else None
         for n, starts in windows.items():
-            ids, prints = self.by_length[n]
+            (ids, prints), width = self.by_length[n], min(n, len(words))
             step = max(1, PAIRS_AT_ONCE // len(ids))
             for part in (starts[i : i + step] for i in range(0, len(starts), step)):
-                for start, item in self.within_radius(window_prints(sums, part, n), prints):
-                    similarity = self.overlap(codes[part[start] : part[start] + n], ids[item])
+                for start, item in self.within_radius(window_prints(sums, part, width), prints):
+                    similarity = self.overlap(codes[part[start] : part[start] + width], ids[item])
                     if similarity >= threshold and similarity > best.get(ids[item], (0.0, 0))[0]:
                         best[ids[item]] = (similarity, int(part[start]))
-        return [{"item_id": i, "similarity": s, "first_word": at} for i, (s, at) in sorted(best.items())]
+        return [{"item_id": self.ids[i], "similarity": s, "first_word": at} for i, (s, at) in sorted(best.items())]
 
     def overlap(self, codes: list[int], item: int) -> float:
         """Shared shingles over all shingles of window and item, each weighted by how often it occurs."""
@@ -123,7 +126,7 @@ class Items:
         return shared / (len(cut) + sum(own.values()) - shared)
 
 
-def find_passages(text: Column, items: list[tuple[int, str]], shingle: int = 5, threshold: float = 0.8) -> Column:
+def find_passages(text: Column, items: list[tuple[int | None, str]], shingle: int = 5, threshold: float = 0.8) -> Column:
     """Benchmark items found in a text: ``item_id``, ``similarity`` and the window's ``first_word``."""
 
     @F.arrow_udf(FOUND)
@@ -140,16 +143,23 @@ def find_passages(text: Column, items: list[tuple[int, str]], shingle: int = 5,
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8, name: str = "passages") -> DataFrame:
     """All columns of ``docs``, with the benchmark items found in each text as ``name``, in place of any of that name.
 
-    ``benchmark`` has ``item_id`` and ``text``. It goes to the tasks in blocks
-    of ``ITEMS_AT_ONCE`` items, each searched against all documents. Items
-    without words are never found; of items that repeat an identifier the
-    largest text counts. Texts without words and null texts have no passages;
-    repeated rows are judged each; an empty table gives no rows.
+    ``benchmark`` has ``item_id`` and ``text``. Every distinct row of it is an
+    item of its own, also where ids repeat or are null; items without words are
+    never found. Texts without words and null texts have no passages; repeated
+    rows are judged each; an empty table gives no rows. Texts of any length are
+    searched whole.
+
+    Tasks hold ``ITEMS_AT_ONCE`` items at most. A larger benchmark is searched
+    in blocks, one pass over the documents for each, with the documents stored
+    in between.
     """
-    wanted = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("item_id").agg(F.max("text").alias("text"))
+    spark = docs.sparkSession
+    wanted = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = -(-wanted.count() // ITEMS_AT_ONCE)
-    found = [
-        find_passages(F.col("text"), [tuple(r) for r in wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).collect()], shingle, threshold)
-        for b in range(blocks)
-    ]
-    return docs.withColumn(name, F.concat(*found) if found else F.array().cast(FOUND))
+    marked = docs.withColumn(name, F.array().cast(FOUND))
+    for block in range(blocks):
+        items = wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        items = sorted(map(tuple, items), key=lambda item: (item[0] is None, item))
+        marked = stage(marked, spark, "searched-documents") if block else marked
+        marked = marked.withColumn(name, F.concat(name, find_passages(F.col("text"), items, shingle, threshold)))
+    return marked
