@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -84,6 +85,33 @@ def test_every_known_notice_is_recognised(spark):
     assert all(name in r.licenses for r, (_, _, name) in zip(found, rows))
 
 
+@pytest.mark.parametrize("first, mark, last", [("", "", ""), ("", "# ", ""), ("", "// ", ""), ("/*", " * ", " */"), ("<!--", "  ", "-->"), ("", ";; ", "")])
+def test_notices_are_recognised_in_comments_below_a_copyright_line(spark, first, mark, last):
+    notices = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    rows = []
+    for i, (name, text) in enumerate(notices):
+        lines = ["Copyright (c) 2020 Someone and others", *textwrap.wrap(text, 60)]
+        rows.append((i, "\n".join(["code()", first, *[(mark + line).rstrip() for line in lines], last, "more code"]), name))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: [name] for i, _, name in rows}
+
+
+def test_the_usual_apache_header(spark):
+    header = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# See the License for the specific language governing permissions and
+# limitations under the License.
+import this"""
+    docs = spark.createDataFrame([(1, header), (2, header.replace("# ", " * "))], "doc_id long, text string")
+    assert [r.licenses for r in licenses.find_licenses(docs).collect()] == [["Apache-2.0"]] * 2
+
+
 def test_longer_notice_is_not_taken_for_the_shorter_one(spark):
     notice = licenses.NOTICES["BSD-3-Clause"][0]
     without_names = licenses.NOTICES["BSD-2-Clause"][0]
