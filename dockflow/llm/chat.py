@@ -118,10 +118,11 @@ def format_trees(spark: SparkSession, messages: DataFrame, paths: int = 1) -> Da
 def format_conversations(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """One row per ``conv_id`` of rows (``conv_id``, ``turn``, ``role``, ``text``), each row answering the one before.
 
-    Rows are taken by turn, then role and text, unknown ones last; repeated rows
-    are turns of their own. Returns ``conv_id``, ``formatted`` and ``loss_spans``.
+    Rows are taken by turn, unknown ones last, then by role and text, where null
+    counts as empty; repeated rows are turns of their own. Returns ``conv_id``, ``formatted`` and ``loss_spans``.
     """
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text"))))
+    order = [F.asc_nulls_last("turn"), *[F.coalesce(c, F.lit("")) for c in ("role", "text")]]
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     messages = rows.select(F.col("conv_id").alias("tree"), place.alias("node"), "role", "text")
     chained = messages.select("*", (F.col("node") - 1).alias("parent"), F.lit(0.0).alias("score"))
     return format_trees(spark, chained).select(F.col("tree").alias("conv_id"), "formatted", "loss_spans")

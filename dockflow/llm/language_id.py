@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.sampling import seeded_sample, seeded_window
+from dockflow.llm.sampling import seeded_sample_of_each, seeded_window
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -72,7 +72,7 @@ class ByteNetwork:
         """Language and score of each whole text; texts without letters are undetermined with score 0."""
         kept = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        if not kept:
+        if not kept or not self.languages:
             return languages, scores
         parts = [windows(texts[i].lower().encode()) for i in kept]
         rows = np.concatenate(parts)
@@ -129,15 +129,20 @@ def train_network(
 
 
 def fit_language_network(docs: DataFrame, rows: int = 6000, seed: int = 3) -> ByteNetwork:
-    """Fit on documents with a ``lang``: about ``rows`` of them, one window from anywhere in each text."""
+    """Fit on documents with a ``lang``: one window from anywhere in each text.
+
+    About ``rows`` documents are taken, as many of each language as of any
+    other, so that a rare language is learned too. If no document has a
+    language and text, every text is undetermined.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = (
-        seeded_sample(known, "doc_id", rows, seed)
+        seeded_sample_of_each(known, "doc_id", "lang", rows, seed)
         .select("doc_id", "lang", seeded_window(F.col("text"), F.col("doc_id"), WINDOW, seed).alias("text"))
         .collect()
     )
     if not sample:
-        raise ValueError("no document has a language and text to learn from")
+        return ByteNetwork([], [], np.zeros((0, 0)), np.zeros(0))
     sample.sort(key=lambda r: (str(r["doc_id"]), r["text"], r["lang"]))
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample], seed=seed)
 
@@ -152,7 +157,8 @@ def language_of(text: Column, network: ByteNetwork) -> Column:
             found = network.predict(texts.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(v, t) for v, (_, t) in zip(found, fields)], [n for n, _ in fields])
 
-    return predict(text)
+    # Without this a filter on the result would have every text judged twice.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:

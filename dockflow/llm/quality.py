@@ -86,12 +86,13 @@ def fit_quality(
     The fit is bounded: about ``rows_per_class`` documents of each label, with
     one window of ``sample_chars`` characters from anywhere in each. Half of
     them train the dictionaries, the other half the curve, weighted by how
-    common the labels are.
+    common the labels are. A document with both labels counts as bad.
+
+    Where there is no text of one of the labels to learn from, all texts score
+    alike: the share of good labels, counting one more of each label.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    if not totals.get(0) or not totals.get(1):
-        raise ValueError("documents labelled good and documents labelled bad are both needed")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    totals = {0: 0, 1: 0} | {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     chosen = [seeded_sample(known.where(F.col("quality") == q), "doc_id", rows_per_class, seed, totals[q]) for q in (0, 1)]
     sample = (
         docs.select("doc_id", "text")
@@ -102,6 +103,8 @@ def fit_quality(
     )
     sample.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"]))
     train, held = sample[::2], sample[1::2]
+    if {r["quality"] for r in train} != {0, 1} or not held:
+        return QualityModel(b"", b"", 0.0, float(np.log((totals[1] + 1) / (totals[0] + 1))))
     dictionaries = [
         dictionary_of([b for r in train if r["quality"] == q for b in blocks(r["text"])], dictionary_bytes)
         for q in (1, 0)

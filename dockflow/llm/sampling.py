@@ -20,6 +20,15 @@ def seeded_sample(df: DataFrame, key: str, rows: int, seed: int, total: int | No
     return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(_STEPS)) < int(_STEPS * rows / total))
 
 
+def seeded_sample_of_each(df: DataFrame, key: str, group: str, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` in all, as many of each value of ``group`` as of any other; all of a rarer value."""
+    totals = {r[0]: r[1] for r in df.where(F.col(group).isNotNull()).groupBy(group).count().collect()}
+    if not totals:
+        return df.limit(0)
+    shares = [F.lit(x) for value, n in totals.items() for x in (value, int(_STEPS * min(1, rows / len(totals) / n)))]
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(_STEPS)) < F.create_map(*shares)[F.col(group)])
+
+
 def seeded_window(text: Column, key: Column, chars: int, seed: int) -> Column:
     """``chars`` characters of a text from a seeded place anywhere in it; the whole text if shorter."""
     places = F.greatest(F.length(text) - chars, F.lit(0)) + 1

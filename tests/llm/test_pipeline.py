@@ -22,6 +22,16 @@ def test_stages_clean_and_mix(spark, scratch, invented_words):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         ids.append({r.doc_id for r in docs.collect()} - set(range(10, 60)))
     assert ids == [{1, 2, 3, 6}, {2, 3, 6}, {2, 6}, {2}]
+    assert {r.lang for r in docs.collect()} == {"xx"}, "document 2 has no language of its own"
     mixed = corpus_pipeline.run(spark, scratch)
     assert "copies" in mixed.columns and mixed.where("copies NOT BETWEEN 1 AND 3").count() == 0 and mixed.count() > 0
     assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_missing_languages_are_told_from_the_text(spark, scratch, invented_words):
+    other = "ßü öt çé gh wq zz"
+    rows = [(i, invented_words(80, i, *[other][: i % 2]), "yx"[i % 2 == 0] if i < 60 else None, i) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (99, "1 2", None, 0)], "doc_id long, text string, lang string, passages int")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "yx"[i % 2 == 0] for i in range(80)}

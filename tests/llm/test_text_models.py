@@ -51,8 +51,17 @@ def test_quality_of_odd_rows(spark, invented_words):
     found = quality.score_quality(docs.select("doc_id", "text").unionByName(spark.createDataFrame(ODD, "doc_id long, text string")), model).collect()
     assert all(0 <= r.score <= 1 for r in found)
     assert all(r.predicted == q for r, (_, _, q) in zip(found, rows))
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs, labels.where("quality = 1"))
+
+
+def test_quality_without_text_of_both_labels_scores_all_alike(spark, invented_words):
+    docs = spark.createDataFrame([(i, invented_words(50, i) if i < 4 else [None, ""][i % 2]) for i in range(8)], "doc_id long, text string")
+    kinds = {"none": [], "good": [(i, 1) for i in range(4)], "no text": [(i, i % 2) for i in range(4, 8)], "both": [(1, 0), (1, 1)]}
+    want = {"none": 0.5, "good": 5 / 6, "no text": 0.5, "both": 1 / 3}
+    for name, rows in kinds.items():
+        model = quality.fit_quality(docs, spark.createDataFrame(rows, "doc_id long, quality int"))
+        found = quality.score_quality(docs, model).collect()
+        assert len(found) == 8 and all(r.score == pytest.approx(want[name]) for r in found)
+    assert quality.score_quality(docs.limit(0), quality.fit_quality(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))).count() == 0
 
 
 def test_language_of_held_out_documents(spark, mid_dir):
@@ -70,6 +79,20 @@ def test_language_of_odd_rows(spark, invented_words):
     assert all(r.score == 0 for r in found[:4]) and 0.5 <= found[6].score <= 1
 
 
+def test_languages_without_any_to_learn(spark, invented_words):
+    docs = spark.createDataFrame([(1, invented_words(9, 1), None), (2, None, "x"), (3, "12", "x")], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        found = language_id.identify_languages(table, language_id.fit_language_network(table)).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * table.count()
+
+
+def test_a_rare_language_is_learned(spark, invented_words):
+    rows = [(i, invented_words(60, i), "x") for i in range(3000)] + [(i, invented_words(60, i, "ßü öt çé gh wq zz"), "y") for i in range(3000, 3020)]
+    network = language_id.fit_language_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=200)
+    assert network.languages == ["x", "y"]
+    assert network.predict([invented_words(60, 9000, "ßü öt çé gh wq zz"), invented_words(60, 9001)])[0] == ["y", "x"]
+
+
 def test_licences_need_their_sentences_in_order(spark):
     first, second = "Alpha may be copied.", "Beta must be kept."
     notices = {"both": [f"{first} {second}"], "second": [second]}
