@@ -23,15 +23,19 @@ from dockflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter.
+    """Drop documents whose language can't be told, and write the predicted one where ``lang`` is null.
 
-    The network learns from the documents that have a ``lang``. If none has
-    one, there is nothing to judge by but letters.
+    That goes for null texts and texts without a letter. The network learns
+    from the documents that have a ``lang``. If none has one, there is nothing
+    to judge by but letters.
     """
-    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+    network = fit_language_network(docs)
+    if not network.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language_of(F.col("text"), fit_language_network(docs)))
-    return found.where(F.col("_language.lang_pred") != UNDETERMINED).drop("_language")
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), language_of(F.col("text"), network).alias("found"))
+    told = judged.where(F.col("found.lang_pred") != UNDETERMINED)
+    lang = F.coalesce("doc.lang", "found.lang_pred").alias("lang")
+    return told.select(*[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +50,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    marked = mark_contamination(docs, read_table(spark, data_dir, "benchmark"), name="_passages")
-    return marked.where(F.size("_passages") == 0).drop("_passages")
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    marked = mark_contamination(judged, read_table(spark, data_dir, "benchmark"))
+    return marked.where(F.size("passages") == 0).select("doc.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
