@@ -25,12 +25,14 @@ from dockflow.operators import (
     drift,
     feeds,
     gold,
+    history,
     insights,
     landing,
     merge,
     models,
     neighbours,
     quality,
+    recovery,
     sequences,
     silver,
     stations,
@@ -39,7 +41,7 @@ from dockflow.operators import (
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
 from dockflow.session import use_utc, work_dir
-from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table, stage
+from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table, stage, write_hour_files
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
 from dockflow.sources.manifests import manifest_problems
@@ -209,6 +211,16 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, path, BRONZE_WEATHER)
 
 
+def failed_hour_recovery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recover station records of hours that a malformed document blocked, and add them to the bronze table once."""
+    use_utc(spark)
+    root = root or work_dir(spark, "recovered")
+    found = stage(recovery.recover_failed_hours(_documents(spark, data_dir)), spark, "recovered-records")
+    rows = found.drop("object_name", "was_cut").withColumn("feed", F.lit("station_status"))
+    write_hour_files(rows, f"{root}/table", _DYNAMIC_KEYS)
+    return found
+
+
 # ---- landed documents -------------------------------------------------------------------
 
 LANDING_WINDOW = (dt.datetime(2026, 3, 11), dt.datetime(2026, 3, 13))
@@ -272,6 +284,14 @@ def station_alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.station_alert_periods(_compact(spark, data_dir, "system_alerts", BRONZE_SYSTEM_ALERTS))
 
 
+def alert_availability_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes at each alert's station while it lasted, against what is usual there at those hours."""
+    use_utc(spark)
+    periods = stage(station_alert_periods(spark, data_dir), spark, "alert-periods")
+    polls = _polls(spark, data_dir).unionByName(_compact(spark, data_dir, "station_status", BRONZE_STATION_STATUS))
+    return alerts.alert_availability_effect(periods, silver.clean_station_status(polls))
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the landed feeds with its value types and when each was seen."""
     use_utc(spark)
@@ -291,6 +311,12 @@ def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.station_hourly(_silver_status(spark, data_dir))
 
 
+def static_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every station, region, vehicle type and price plan, with what changed when."""
+    use_utc(spark)
+    return history.static_record_history(_documents(spark, data_dir))
+
+
 def region_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes against capacity per region and hour; polled stations that the directory lacks are stored apart."""
     use_utc(spark)
@@ -597,6 +623,13 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.read_day_table(spark, path)
 
 
+def landed_to_daily_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry everything received so far, landed documents included, through all layers to the daily summary."""
+    use_utc(spark)
+    root = root or work_dir(spark, "landed-to-daily")
+    return incremental.carry_landed_to_daily(spark, _polls(spark, data_dir), _readings(spark, data_dir), _documents(spark, data_dir), root)
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 

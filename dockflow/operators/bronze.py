@@ -45,15 +45,15 @@ def failed_hours(docs: DataFrame) -> DataFrame:
     return hour_health(docs).where(F.col("n_malformed") > 0).select("feed", *FOLDER_COLUMNS)
 
 
-def explode_records(docs: DataFrame, feed: str) -> DataFrame:
-    """One row per record of each valid document, with the document's folder values."""
+def explode_records(docs: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record of each valid document, with the document's folder values and its columns in ``keep``."""
     key = RECORD_KEYS[feed]
     fields = [f.name for f in RECORD_SCHEMAS[feed].fields]
     recs = F.from_json("body", envelope(feed)).getField("data").getField(key)
     return (
         docs.where(is_valid_json("body"))
-        .select(*FOLDER_COLUMNS, F.explode(recs).alias("r"))
-        .select(*[F.col("r").getField(f).alias(f) for f in fields], *FOLDER_COLUMNS)
+        .select(*keep, *FOLDER_COLUMNS, F.explode(recs).alias("r"))
+        .select(*keep, *[F.col("r").getField(f).alias(f) for f in fields], *FOLDER_COLUMNS)
     )
 
 

@@ -19,7 +19,7 @@ from dockflow.operators.bronze import is_marker, parsed_with_markers
 from dockflow.operators.joins import broadcast_if_small
 from dockflow.schemas import FOLDER_COLUMNS, RECORD_SCHEMAS, WEATHER_DOCUMENT
 from dockflow.session import work_dir
-from dockflow.sinks.tables import append_partitioned, replace_table, write_hour_files
+from dockflow.sinks.tables import append_partitioned, overwrite_partitions, replace_table, write_hour_files
 from dockflow.sources.documents import documents_of_feed
 
 
@@ -67,11 +67,13 @@ def compact_hours(spark: SparkSession, docs: DataFrame, feed: str, table: str, r
     return report
 
 
-def load_weather_hours(spark: SparkSession, docs: DataFrame, table: str) -> None:
+def load_weather_hours(spark: SparkSession, docs: DataFrame, table: str, replace_hours: bool = False) -> DataFrame:
     """Append weather documents to ``table`` by load day, parsing each body once.
 
-    A folder hour holding a malformed document loads nothing; the load day is
-    the folder day.
+    A folder hour holding a malformed document loads nothing; these hours are
+    returned. The load day is the folder day. With ``replace_hours`` the table
+    is also partitioned by hour, and hours loaded before are replaced, so that
+    a rerun adds nothing twice.
     """
     staged_path = work_dir(spark, "parsed-weather")
     valid = is_valid_json("body")
@@ -87,4 +89,8 @@ def load_weather_hours(spark: SparkSession, docs: DataFrame, table: str) -> None
         .select(*[F.col("w").getField(f).alias(f) for f in fields], *FOLDER_COLUMNS)
         .withColumn("ingest_date", folder_day())
     )
-    append_partitioned(rows, table, ["ingest_date"])
+    if replace_hours:
+        overwrite_partitions(rows, table, ["ingest_date", "hour"])
+    else:
+        append_partitioned(rows, table, ["ingest_date"])
+    return bad

@@ -20,8 +20,8 @@ from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.merge import merge_station_latest, merge_weather
 from dockflow.operators.silver import clean_station_status, clean_weather
 from dockflow.plans import medallion
-from dockflow.plans.compaction import compact_hours
-from dockflow.schemas import BRONZE_STATION_STATUS
+from dockflow.plans.compaction import compact_hours, load_weather_hours
+from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_WEATHER
 from dockflow.sinks.tables import (
     PART_DAY,
     overwrite_partitions,
@@ -158,3 +158,26 @@ def restate_hourly(
     all_polls = polls.unionByName(landed.select(*polls.columns))
     hourly = station_weather_hourly(clean_station_status(all_polls), clean_weather(readings), city_id)
     medallion.write_table(hourly, path, medallion.GOLD_HOURLY)
+
+
+def carry_landed_to_daily(spark: SparkSession, polls: DataFrame, readings: DataFrame, docs: DataFrame, root: str) -> DataFrame:
+    """Load all landed documents, then build silver and gold from them and the bronze rows there were before.
+
+    Everything is stored under ``root``. Each folder hour of documents is
+    replaced as a whole, so a second run loads none of them twice. Hours that a
+    malformed document blocks add nothing and are listed in
+    ``landed_polls_report`` and ``blocked_weather_hours``. Returns the daily summary.
+    """
+    compact_hours(spark, docs, "station_status", f"{root}/landed_polls", f"{root}/landed_polls_report")
+    blocked = load_weather_hours(spark, docs, f"{root}/landed_readings", replace_hours=True)
+    replace_table(blocked, f"{root}/blocked_weather_hours")
+    with_landed = polls.unionByName(read_bronze_station_status(spark, f"{root}/landed_polls"))
+    loaded = readings.unionByName(read_partitioned(spark, f"{root}/landed_readings", BRONZE_WEATHER))
+    status, weather, hourly, daily = (
+        f"{root}/{name}" for name in (medallion.SILVER_STATUS, medallion.SILVER_WEATHER, medallion.GOLD_HOURLY, medallion.GOLD_DAILY)
+    )
+    medallion.refresh_silver_station_status(spark, with_landed, status)
+    medallion.refresh_silver_weather(spark, loaded, weather)
+    medallion.build_gold_hourly(medallion.read_day_table(spark, status), medallion.read_day_table(spark, weather), hourly)
+    medallion.build_gold_daily(spark, hourly, daily)
+    return medallion.read_day_table(spark, daily)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dockflow import jobs
 from dockflow.operators import merge, silver
 from dockflow.plans import incremental, medallion
 from dockflow.sources.tables import read_table
@@ -90,3 +91,8 @@ def test_station_latest_in_any_batches(spark, small_dir, scratch):
     incremental.upsert_station_latest(spark, polls, once)
     cols = merge.LATEST_COLUMNS
     assert _rows(spark.read.parquet(batched).select(*cols)) == _rows(spark.read.parquet(once).select(*cols))
+
+
+def test_carrying_landed_documents_twice_changes_nothing(spark, mid_dir, scratch):
+    first = sorted(map(repr, jobs.landed_to_daily_summary(spark, mid_dir, scratch).collect()))
+    assert first and sorted(map(repr, jobs.landed_to_daily_summary(spark, mid_dir, scratch).collect())) == first
