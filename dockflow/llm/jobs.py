@@ -1,9 +1,8 @@
 """Runnable corpus jobs: each takes a session and a data folder and returns its result.
 
 A data folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``,
-``n_chars``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``benchmark``
-(``item_id``, ``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
-``text``) as ``<name>.parquet``. Every job works on all rows and whole texts.
+``n_chars``), ``labels`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark``
+(``item_id``, ``text``) as ``<name>.parquet``. Every job works on all rows and whole texts.
 """
 
 from __future__ import annotations
