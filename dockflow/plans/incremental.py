@@ -40,11 +40,9 @@ def replay_silver_station_status(
 ) -> None:
     """Build the silver station table from polls before ``first_day``, then refresh each later folder day in order."""
     medallion.refresh_silver_station_status(spark, polls.where(folder_day() < F.lit(first_day)), path)
-    last = polls.select(F.max(folder_day())).first()[0]
-    day = first_day
-    while last is not None and day <= last:
-        medallion.refresh_silver_station_status(spark, polls, path, target_day=day)
-        day += dt.timedelta(days=1)
+    later = polls.select(folder_day().alias("day")).where(F.col("day") >= F.lit(first_day)).distinct()
+    for day in sorted(r["day"] for r in later.collect()):
+        medallion.refresh_silver_station_status(spark, polls, path, day)
 
 
 def load_days(readings: DataFrame) -> list[dt.date]:
