@@ -36,6 +36,11 @@ def fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def piece_vocabulary(path: str | None = None) -> bytes:
+    """A tokenizer's model file; by default the piece vocabulary in ``$TOKENIZER_DIR``."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from labelled documents outside fold 0 of 5."""
     docs = read_table(spark, data_dir, "documents")
@@ -46,8 +51,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of every document under a piece vocabulary; by default the one in ``$TOKENIZER_DIR``."""
-    path = Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), path.read_bytes())
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), piece_vocabulary(model_path))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +96,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How much more every document resembles the good, non-toxic labelled documents than the whole corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    wanted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    wanted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("wanted")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    models = lm_scoring.fit_models(spark, docs, docs.join(wanted, "doc_id", "left_semi"))
-    return lm_scoring.score_documents(spark, docs, models)
+    return lm_scoring.score_against_target(spark, docs.join(wanted, "doc_id", "left"), F.col("wanted"), piece_vocabulary(model_path))

@@ -1,231 +1,257 @@
 """Cross-entropy difference of documents under a target and a background model.
 
-Both are models of word pairs over all words of the lower-cased corpus. The
+Both are models of pairs of tokens over the vocabulary of a public tokenizer, so
+they share it, and every word is told apart by the pieces it is made of. The
 background model counts the pairs of every document, the target model those of
 the documents that show what is wanted. They are matched: same order, same
 smoothing, and counts scaled to the same total. A document's score is the mean
-difference of the losses of its words; the lower, the more it resembles the
-target.
-
-Frequent words have numbers from a table that every task holds, all others a
-63-bit hash. The tables of words and pairs grow with the corpus and are never
-gathered. Only pairs that make up at least one in ``FREQUENT`` of the corpus go
-to every task, of which there can't be more than ``FREQUENT``. A document's
-other pairs are looked up by a shuffle, in which no pair has a large share of
-the rows.
+difference of the losses of its tokens; the lower, the more it resembles the
+target. A target document's own counts are left out of the target model while
+it is scored.
+
+Texts are tokenized once and stored as numbers. Counts of single tokens are as
+many as the vocabulary has entries and go to every task. The table of pairs
+grows with the corpus and is never gathered: only pairs that make up at least
+one in ``FREQUENT`` of the corpus go to every task, of which there can't be more
+than ``FREQUENT``. A document's other pairs are looked up by a shuffle, in which
+no pair has a large share of the rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.token_counts import load_processor
 from dockflow.sinks.tables import stage
 
-#: A word's counts go to every task if it is at least one in so many words, so there are no more than that.
-VOCABULARY = 50_000
 FREQUENT = 1_000_000
-WORDS_AT_ONCE = 1 << 22
-DISTINCT_AT_ONCE = 1 << 20
-HASHES_KEPT = 1 << 18
+PAIRS_AT_ONCE = 1 << 22
+TEXTS_AT_ONCE = 1000
+WORDS_KEPT = 1 << 19
 SMOOTHING = 20.0
+#: Stands before a document's first token; tokens are numbered from 1.
 START = 0
-PAIR = ["first", "second"]
+PIECE_BITS = 31
 MODELS = ("target", "background")
 
 
-class WordNumbers(dict):
-    """Numbers of words: those given, from 1 on, and for any other word a negative one made from its hash."""
+class WordPieces(dict):
+    """The tokens of words; forgets them all when it has too many."""
 
-    def __missing__(self, word: str) -> int:
-        number = -1 - (xxhash.xxh64_intdigest(word) >> 1)
-        if len(self) < VOCABULARY + HASHES_KEPT:
-            self[word] = number
-        return number
+    def __init__(self, tokenizer: bytes):
+        super().__init__()
+        self.processor = load_processor(tokenizer)
 
+    def learn(self, words: set[str]) -> None:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        new = list(words.difference(self))
+        self.update(zip(new, self.processor.encode(new, num_threads=1)))
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
 
+def token_numbers(text: Column, tokenizer: bytes) -> Column:
+    """The start, then the tokens of every word of the lower-cased text; null and empty texts have the start alone."""
 
-def numbers_of(text: str | None, numbers: WordNumbers) -> np.ndarray:
-    """The start and then every word, as numbers; each forms a pair with the one after it."""
-    words = words_of(text)
-    return np.fromiter(chain((START,), map(numbers.__getitem__, words)), np.int64, len(words) + 1)
-
+    @F.arrow_udf("array<int>")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordPieces(tokenizer)
+        for texts in batches:
+            parts = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                lines = [(text.as_py() or "").lower().split() for text in texts[at : at + TEXTS_AT_ONCE]]
+                known.learn(set(chain.from_iterable(lines)))
+                parts += [np.fromiter(chain((START - 1,), chain.from_iterable(map(known.__getitem__, line))), np.int32) + 1 for line in lines]
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]))
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each pair, to sort and search by; different pairs can share one."""
-    return first * np.int64(0x1E3779B97F4A7C15) + second
+    return number(text)
 
 
-def frequent_words(spark: SparkSession, docs: DataFrame) -> WordNumbers:
-    """Numbers of the frequent words of all texts."""
+def pairs_of(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token with the one before it, as one number, and the place of its document in ``tokens``."""
+    flat = tokens.flatten().to_numpy().astype(np.int64)
+    document = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
+    inside = document[1:] == document[:-1]
+    return (flat[:-1] << PIECE_BITS | flat[1:])[inside], document[1:][inside]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for text in chain.from_iterable(batch.column(0) for batch in batches):
-            counts.update(words_of(text.as_py()))
-            if len(counts) >= DISTINCT_AT_ONCE:
-                yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                counts.clear()
-        if counts:
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = stage(counted, spark, "word-counts")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    frequent = counted.where(F.col("n") * VOCABULARY >= total).select("word").collect()
-    return WordNumbers({word: i for i, word in enumerate(sorted(r["word"] for r in frequent), START + 1)})
+def split_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> PIECE_BITS, pairs & ((1 << PIECE_BITS) - 1)
 
 
-def count_pairs(docs: DataFrame, numbers: WordNumbers, name: str) -> DataFrame:
-    """``first`` and ``second`` word and, as ``name``, how often they follow each other; a pair has several rows, one for each part of the texts."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Each ``pair`` with how often the ``target`` documents and all of them (``background``) have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            first, second = (np.concatenate(x) for x in zip(*waiting))
-            pairs = pa.table([first, second], PAIR).group_by(PAIR).aggregate([([], "count_all")]).combine_chunks()
-            return pa.RecordBatch.from_arrays([pairs[c].combine_chunks() for c in (*PAIR, "count_all")], [*PAIR, name])
-
-        for text in chain.from_iterable(batch.column(0) for batch in batches):
-            found = numbers_of(text.as_py(), numbers)
-            waiting.append((found[:-1], found[1:]))
+            pairs, background = np.unique(np.concatenate([found for found, _ in waiting]), return_counts=True)
+            own, times = np.unique(np.concatenate([found[wanted] for found, wanted in waiting]), return_counts=True)
+            target = np.zeros_like(background)
+            target[np.searchsorted(pairs, own)] = times
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, target, background)], ["pair", *MODELS])
+
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            found, document = pairs_of(part.column("tokens"))
+            waiting.append((found, part.column("wanted").to_numpy(zero_copy_only=False)[document]))
             size += len(found)
-            if size >= WORDS_AT_ONCE:
+            if size >= PAIRS_AT_ONCE:
                 yield counted()
                 waiting, size = [], 0
         if waiting:
             yield counted()
 
-    return docs.select("text").mapInArrow(count, f"first long, second long, {name} long")
+    counted = docs.select("tokens", "wanted").mapInArrow(count, "pair long, target long, background long")
+    return counted.groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS))
 
 
 @dataclass(frozen=True)
 class PairModel:
-    """How likely a word follows another: counts are scaled to ``total`` and smoothed by the word's share of all ``words``."""
+    """How likely a token follows another: counts are scaled to ``total`` and smoothed by the token's share of all ``tokens``."""
 
     scale: float
     total: float
-    words: int
+    tokens: int
 
     @classmethod
-    def of(cls, counted: float, total: float, words: int) -> PairModel:
+    def of(cls, counted: float, total: float, tokens: int) -> PairModel:
         """From the number of pairs counted, which are scaled to ``total``."""
-        return cls(total / max(1, counted), total, words)
+        return cls(total / max(1, counted), total, tokens)
+
+    def backing(self, second):
+        """What a pair counts for its second token alone, from how often that occurs as a second one."""
+        return SMOOTHING * (second * self.scale + SMOOTHING / self.tokens) / (self.total + SMOOTHING)
+
+    def context(self, first):
+        """What all pairs with a first token count together, from how often that occurs as a first one."""
+        return first * self.scale + SMOOTHING
 
     def likelihood(self, pair, first, second):
-        """From how often the pair, its first word as a first and its second as a second one occur: numbers, arrays or columns."""
-        share = (second * self.scale + SMOOTHING / self.words) / (self.total + SMOOTHING)
-        return (pair * self.scale + SMOOTHING * share) / (first * self.scale + SMOOTHING)
+        """From how often the pair, its first token as a first and its second as a second one occur."""
+        return (pair * self.scale + self.backing(second)) / self.context(first)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Two models over the same words.
+    """Two models over one vocabulary.
 
-    ``words`` has, for either place in a pair, how often each word takes it,
-    and ``pairs`` the losses of every pair counted, with its ``background`` count.
+    ``pairs`` has the counts of every pair. ``singles`` has, by model, how often
+    each token is the first and the second of a pair.
     """
 
-    numbers: WordNumbers
-    words: dict[str, DataFrame]
     pairs: DataFrame
-    target: PairModel
-    background: PairModel
+    singles: dict[str, np.ndarray]
+    models: dict[str, PairModel]
 
 
-def with_losses(pairs: DataFrame, words: dict[str, DataFrame], models: dict[str, PairModel]) -> DataFrame:
-    """Add ``target_loss`` and ``background_loss`` to pairs with their counts; words never counted have counts of 0.
+def fit_models(spark: SparkSession, docs: DataFrame) -> MatchedModels:
+    """Count the pairs of all documents' ``tokens``; those of ``wanted`` documents form the target."""
+    pairs = stage(count_pairs(docs), spark, "token-pairs")
+    places = [F.shiftright("pair", PIECE_BITS), F.col("pair").bitwiseAND(F.lit((1 << PIECE_BITS) - 1))]
+    sums = [F.sum(name).alias(name) for name in MODELS]
+    counts = [pairs.groupBy(place.alias("token")).agg(*sums).toArrow() for place in places]
+    size = 1 + max((pc.max(c["token"]).as_py() or START for c in counts))
+    singles = {name: np.zeros((2, size), np.int64) for name in MODELS}
+    for name, (place, found) in ((name, x) for name in MODELS for x in enumerate(counts)):
+        singles[name][place, found["token"].to_numpy()] = found[name].to_numpy()
+    # Besides the tokens that occur there is any not seen yet.
+    seen, total = counts[1].num_rows + 1, float(singles["target"][1].sum())
+    return MatchedModels(pairs, singles, {name: PairModel.of(singles[name][1].sum(), total, seen) for name in MODELS})
 
-    Counts of frequent words are sent to all tasks and those of others joined
-    by a shuffle, so no word brings many rows to one task.
-    """
-    for place, counts in words.items():
-        frequent = F.col(place) >= START
-        shared = pairs.where(frequent).join(F.broadcast(counts.where(frequent)), place, "left")
-        pairs = shared.unionByName(pairs.where(~frequent).join(counts.where(~frequent), place, "left"))
-    of = {name: [F.col(name), *(F.coalesce(f"{place}_{name}", F.lit(0)) for place in PAIR)] for name in models}
-    losses = {f"{name}_loss": -F.log(model.likelihood(*of[name])) for name, model in models.items()}
-    return pairs.withColumns(losses).drop(*(f"{place}_{name}" for place in PAIR for name in models))
-
-
-def fit_models(spark: SparkSession, docs: DataFrame, target: DataFrame) -> MatchedModels:
-    """Count all word pairs of ``docs`` and of ``target``; both have ``text``."""
-    numbers = frequent_words(spark, docs)
-    counted = count_pairs(docs, numbers, "background").unionByName(count_pairs(target, numbers, "target"), allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS]
-    pairs = stage(counted.groupBy(*PAIR).agg(*sums), spark, "word-pairs")
-    words = {
-        place: stage(pairs.groupBy(place).agg(*(F.sum(name).alias(f"{place}_{name}") for name in MODELS)), spark, f"{place}-words") for place in PAIR
-    }
-    totals = words["second"].agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"second_{name}"), F.lit(0)).alias(name) for name in MODELS)).first()
-    # Besides the words counted there are the start and any word not seen yet.
-    models = {name: PairModel.of(totals[name], float(totals["target"]), totals["words"] + 2) for name in MODELS}
-    losses = with_losses(pairs, words, models).drop("target")
-    return MatchedModels(numbers, words, stage(losses, spark, "pair-losses"), **models)
-
-
-def score_documents(spark: SparkSession, docs: DataFrame, models: MatchedModels) -> DataFrame:
+
+def counts_at(counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Counts of tokens; one that has no place in ``counts`` was never seen."""
+    return np.where(tokens < len(counts), counts[np.minimum(tokens, len(counts) - 1)], 0)
+
+
+def within(values: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each of ``values``, the sum of ``times`` over all that equal it."""
+    _, group = np.unique(values, return_inverse=True)
+    return np.bincount(group, times)[group]
+
+
+def score_documents(docs: DataFrame, fitted: MatchedModels) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, mean ``target_loss`` and ``background_loss``, and their ``difference``.
 
-    Null and empty texts have 0 tokens and null losses. Repeated rows are
-    scored each; an empty table gives no rows; other columns are ignored.
-    Documents that the target model counted know their own pairs and score
-    lower than they would unseen, so compare them with each other only.
+    ``docs`` has ``doc_id``, ``tokens`` and whether a document is ``wanted``,
+    that is, counted by the target model. Documents without tokens have null
+    losses. Repeated rows are scored each; an empty table gives no rows. A
+    very long document is scored whole, in one task.
     """
-    total = models.pairs.agg(F.sum("background")).first()[0] or 0
-    frequent = models.pairs.where(F.col("background") * FREQUENT >= total).toArrow()
-    first, second, *losses = (frequent[c].to_numpy() for c in (*PAIR, *(f"{name}_loss" for name in MODELS)))
-    order = np.argsort(pair_keys(first, second))
-    known = np.stack([np.append(x[order], START) for x in (first, second)])
-    shared = spark.sparkContext.broadcast((models.numbers, known, np.stack(losses)[:, order]))
-    several = pa.list_(pa.int64())
-    kind = pa.struct(
-        [("n_tokens", pa.int64()), ("target", pa.float64()), ("background", pa.float64()), ("first", several), ("second", several), ("times", several)]
-    )
-
-    @F.arrow_udf("n_tokens long, target double, background double, first array<long>, second array<long>, times array<long>")
-    def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers, known, losses = shared.value
-        keys = pair_keys(*known[:, :-1])
-
-        def scored(text: str | None) -> dict:
-            found = numbers_of(text, numbers)
-            pairs = np.stack([found[:-1], found[1:]])
-            own, where, times = np.unique(pair_keys(*pairs), return_index=True, return_counts=True)
-            pairs, at = pairs[:, where], np.searchsorted(keys, own)
-            there = (known[:, at] == pairs).all(axis=0)
-            target, background = losses[:, at[there]] @ times[there]
-            first, second = pairs[:, ~there]
-            return {"n_tokens": times.sum(), "target": target, "background": background, "first": first, "second": second, "times": times[~there]}
-
-        for texts in batches:
-            yield pa.array([scored(t.as_py()) for t in texts], kind)
-
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("document"), score_frequent("text").alias("scored"))
-    parts = stage(numbered.select("doc_id", "document", "scored.*"), spark, "frequent-pairs")
-    rare = parts.select("document", F.inline(F.arrays_zip(*PAIR, "times")))
-    summed = [F.sum(F.col(f"{name}_loss") * F.col("times")).alias(f"rare_{name}") for name in MODELS]
-    unseen = F.count_if(F.col("background").isNull()).alias("unseen")
-    rest = stage(rare.join(models.pairs, PAIR, "left").groupBy("document").agg(*summed, unseen), spark, "rare-pairs")
-    if not rest.where("unseen > 0").isEmpty():
-        never = rare.join(models.pairs, PAIR, "left_anti").withColumns({name: F.lit(0) for name in MODELS})
-        losses_of_unseen = with_losses(never, models.words, {name: getattr(models, name) for name in MODELS})
-        both = rest.drop("unseen").unionByName(losses_of_unseen.groupBy("document").agg(*summed))
-        rest = both.groupBy("document").agg(*(F.sum(f"rare_{name}").alias(f"rare_{name}") for name in MODELS))
-    mean = [
-        F.when(F.col("n_tokens") > 0, (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{name}_loss") for name in MODELS
-    ]
-    scored = parts.join(rest, "document", "left").select("doc_id", "n_tokens", *mean)
+    total = fitted.pairs.agg(F.sum("background")).first()[0] or 0
+    is_frequent = F.col("background") * FREQUENT >= total
+    frequent = fitted.pairs.where(is_frequent).sort("pair").toArrow()
+    table = {name: frequent[name].to_numpy() for name in ("pair", *MODELS)}
+    shared = docs.sparkSession.sparkContext.broadcast((table, fitted.singles, fitted.models))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    numbers = [("n_tokens", pa.int64()), *((name, pa.float64()) for name in MODELS)]
+    looked_up = [("pair", pa.int64()), ("times", pa.int64()), ("own", pa.int64()), *((f"{name}_backing", pa.float64()) for name in MODELS)]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, singles, models = shared.value
+
+        def scored(found: np.ndarray, wanted: bool) -> tuple[list, list]:
+            """Token count and loss sums, but for rare pairs; and these with all that their losses need besides their counts."""
+            pairs, times = np.unique(found, return_counts=True)
+            places = split_pairs(pairs)
+            at = np.searchsorted(table["pair"], pairs)
+            frequent = np.append(table["pair"], -1)[at] == pairs
+            own = times * wanted
+            sums, backings = [], []
+            for name, model in models.items():
+                left_out = own if name == "target" else 0 * own
+                first, second = (counts_at(c, p) - (within(p, left_out) if left_out.any() else 0) for c, p in zip(singles[name], places))
+                backing = model.backing(second)
+                known = (table[name][at[frequent]] - left_out[frequent]) * model.scale + backing[frequent]
+                sums.append(times @ np.log(model.context(first)) - times[frequent] @ np.log(known))
+                backings.append(backing[~frequent])
+            return [len(found), *sums], [x[~frequent] for x in (pairs, times, own)] + backings
+
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            found, document = pairs_of(part.column("tokens"))
+            ends = np.searchsorted(document, np.arange(part.num_rows + 1))
+            results = [scored(found[a:b], w.as_py()) for a, b, w in zip(ends, ends[1:], part.column("wanted"))]
+            places = part.column("document").to_numpy()
+            rare = [np.concatenate(x) for x in zip(*(r for _, r in results))]
+            rows = np.repeat(places, [len(r[0]) for _, r in results])
+            # A document's own row looks up a pair that doesn't exist, another one for each document.
+            nothing = [-1 - places, *(np.zeros(len(places), np.int64) for _ in range(2)), *(np.ones(len(places)) for _ in MODELS)]
+            columns = {"document": pa.array(np.concatenate([places, rows]))}
+            columns["doc_id"] = pa.concat_arrays([part.column("doc_id"), pa.nulls(len(rows), part.column("doc_id").type)])
+            for (name, dtype), values in zip(numbers, zip(*(r for r, _ in results))):
+                columns[name] = pa.concat_arrays([pa.array(values, dtype), pa.nulls(len(rows), dtype)])
+            for (name, dtype), none, values in zip(looked_up, nothing, rare):
+                columns[name] = pa.array(np.concatenate([none, values]), dtype)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = ", ".join(f"{name} {'double' if dtype == pa.float64() else 'long'}" for name, dtype in numbers + looked_up)
+    placed = docs.select(F.monotonically_increasing_id().alias("document"), "doc_id", "wanted", "tokens")
+    parts = placed.mapInArrow(score, f"document long, doc_id {kind}, {schema}")
+    counts = fitted.pairs.where(~is_frequent).withColumnsRenamed({name: f"{name}_count" for name in MODELS})
+    sums = [F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")]
+    for name, model in fitted.models.items():
+        left_out = F.col("own") if name == "target" else F.lit(0)
+        count = F.coalesce(f"{name}_count", F.lit(0)) - left_out
+        rare = F.sum(F.col("times") * -F.log(count * model.scale + F.col(f"{name}_backing")))
+        sums.append(((F.sum(name) + rare) / F.nullif(F.max("n_tokens"), F.lit(0))).alias(f"{name}_loss"))
+    scored = parts.join(counts, "pair", "left").groupBy("document").agg(*sums).drop("document")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+
+
+def score_against_target(spark: SparkSession, docs: DataFrame, wanted: Column, tokenizer: bytes) -> DataFrame:
+    """Tokenize ``text`` of ``docs``, fit both models and score every document; see ``score_documents``.
+
+    ``wanted`` tells the target's documents; null counts as false.
+    """
+    numbered = docs.select("doc_id", F.coalesce(wanted, F.lit(False)).alias("wanted"), token_numbers(F.col("text"), tokenizer).alias("tokens"))
+    stored = stage(numbered, spark, "document-tokens")
+    return score_documents(stored, fit_models(spark, stored))

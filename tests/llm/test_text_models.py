@@ -8,6 +8,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.llm import jobs, language_id, licenses, lm_scoring, quality, token_counts
 
@@ -142,14 +143,23 @@ def test_longer_notice_is_not_taken_for_the_shorter_one(spark):
     assert [r.licenses for r in licenses.find_licenses(docs).collect()] == [["BSD-3-Clause"], ["BSD-2-Clause"]]
 
 
-def test_language_model_prefers_the_target(spark, invented_words):
+def test_language_model_prefers_the_target(spark, invented_words, piece_model):
     rows = [(i, invented_words(80, i)) for i in range(40)] + [(i, invented_words(80, i, "ba gu zo xi qe")) for i in range(40, 80)]
     docs = spark.createDataFrame([*rows, (-1, None), (-2, "")], "doc_id long, text string")
-    models = lm_scoring.fit_models(spark, docs, docs.where("doc_id BETWEEN 0 AND 19"))
-    found = {r.doc_id: r for r in lm_scoring.score_documents(spark, docs, models).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_against_target(spark, docs, F.expr("doc_id BETWEEN 0 AND 19"), piece_model).collect()}
     assert max(found[i].difference for i in range(20, 40)) < min(found[i].difference for i in range(40, 80))
     assert found[-1].n_tokens == 0 and found[-2].difference is None
-    assert all(found[i].n_tokens == len(t.split()) for i, t in rows)
+    assert all(found[i].n_tokens >= len(t.split()) for i, t in rows)
+    assert lm_scoring.score_against_target(spark, docs.limit(0), F.lit(True), piece_model).count() == 0
+
+
+def test_language_model_tells_held_out_labels_apart(spark, mid_dir, piece_model):
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").selectExpr("doc_id", "quality = 1 AND toxic = 0 AS good")
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").join(labels, "doc_id", "left")
+    found = lm_scoring.score_against_target(spark, docs, F.expr("good AND doc_id % 3 > 0"), piece_model)
+    held_out = found.where("doc_id % 3 = 0 AND n_tokens > 0").join(labels, "doc_id").collect()
+    good, bad = ([r.difference for r in held_out if r.good == g] for g in (True, False))
+    assert sum(g < b for g in good for b in bad) / (len(good) * len(bad)) > 0.8
 
 
 def test_pair_losses_are_those_of_a_distribution():
@@ -159,44 +169,44 @@ def test_pair_losses_are_those_of_a_distribution():
     assert np.allclose(shares.sum(axis=1), 1)
 
 
-def test_rare_words_are_told_apart(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "VOCABULARY", 2)
-    docs = spark.createDataFrame([(1, "the the the red fox"), (2, "the the the old owl")], "doc_id long, text string")
-    found = lm_scoring.score_documents(spark, docs, lm_scoring.fit_models(spark, docs, docs.where("doc_id = 1"))).collect()
-    scores = {r.doc_id: r.difference for r in found}
-    assert scores[1] < scores[2]
+def test_tokens_of_texts(spark, piece_model):
+    texts = [None, "", " \n", "The red fox", "the  RED\tfox", "xqzzy \u00e9 \U0001f642"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r[0] for r in docs.sort("doc_id").select(lm_scoring.token_numbers(F.col("text"), piece_model)).collect()]
+    processor = token_counts.load_processor(piece_model)
+    assert found == [[0, *(i + 1 for word in (t or "").lower().split() for i in processor.encode(word))] for t in texts]
 
 
-@pytest.mark.parametrize("frequent", [1, 100, 1_000_000])
+@pytest.mark.parametrize("frequent", [1, 20, 1_000_000])
 def test_losses_equal_those_worked_out_pair_by_pair(spark, monkeypatch, frequent):
     """Whether a pair is sent to all tasks or looked up by a shuffle makes no difference."""
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
-    monkeypatch.setattr(lm_scoring, "VOCABULARY", 12)
-    texts = ["a b a b c", "A b\nrare a", "c c c d", "b a", "a", "other words b a a", "", None]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    models = lm_scoring.fit_models(spark, docs, docs.where("doc_id < 2"))
-    new = spark.createDataFrame([(8, "a c never seen"), (9, "other b rare")], "doc_id long, text string")
-    found = lm_scoring.score_documents(spark, docs.unionByName(new), models).collect()
-
-    words = [(t or "").lower().split() for t in texts]
-    known = {w for line in words for w in line}
-    lines = [["<start>", *line] for line in words]
-    asked = lines + [["<start>", *r.text.split()] for r in new.collect()]
+    lines = [[0, 1, 2, 1, 2, 3], [0, 1, 2, 9, 1], [0, 3, 3, 3, 4], [0, 2, 1], [0, 1], [0, 7, 8, 2, 1, 1], [0], [0, 1, 2, 9, 1]]
+    unseen = [[0, 1, 3, 50, 8], [0, 7, 2, 9]]
+    schema = "doc_id long, tokens array<int>, wanted boolean"
+    docs = spark.createDataFrame([(i, line, i < 2) for i, line in enumerate(lines)], schema)
+    new = spark.createDataFrame([(i, line, False) for i, line in enumerate(unseen, len(lines))], schema)
+    found = lm_scoring.score_documents(docs.unionByName(new), lm_scoring.fit_models(spark, docs)).collect()
     total = sum(len(line) - 1 for line in lines[:2])
+    known = {token for line in lines for token in line[1:]}
 
-    def loss(part, line):
+    def loss(part, line, without):
         pairs = [p for other in part for p in zip(other, other[1:])]
         scale, smooth = total / len(pairs), lm_scoring.SMOOTHING
+        for pair in zip(without, without[1:]):
+            pairs.remove(pair)
         losses = []
         for a, b in zip(line, line[1:]):
-            share = (scale * sum(y == b for _, y in pairs) + smooth / (len(known) + 2)) / (total + smooth)
+            share = (scale * sum(y == b for _, y in pairs) + smooth / (len(known) + 1)) / (total + smooth)
             losses.append(-math.log((scale * pairs.count((a, b)) + smooth * share) / (scale * sum(x == a for x, _ in pairs) + smooth)))
         return sum(losses) / len(losses)
 
+    assert len(found) == len(lines) + len(unseen)
     for row in found:
-        line = asked[row.doc_id]
+        line = [*lines, *unseen][row.doc_id]
         if len(line) == 1:
             assert (row.n_tokens, row.difference) == (0, None)
         else:
             assert row.n_tokens == len(line) - 1
-            assert row.target_loss == pytest.approx(loss(lines[:2], line)) and row.background_loss == pytest.approx(loss(lines, line))
+            assert row.target_loss == pytest.approx(loss(lines[:2], line, line if row.doc_id < 2 else []))
+            assert row.background_loss == pytest.approx(loss(lines, line, []))
