@@ -19,6 +19,7 @@ no pair has a large share of the rows.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -34,17 +35,18 @@ from dockflow.sinks.tables import stage
 
 FREQUENT = 1_000_000
 PAIRS_AT_ONCE = 1 << 22
-TEXTS_AT_ONCE = 1000
-WORDS_KEPT = 1 << 19
+TEXTS_AT_ONCE = 500
+WORDS_KEPT = 1 << 18
 SMOOTHING = 20.0
 #: Stands before a document's first token; tokens are numbered from 1.
 START = 0
+BEFORE_ALL = array("i", [START - 1]).tobytes()
 PIECE_BITS = 31
 MODELS = ("target", "background")
 
 
 class WordPieces(dict):
-    """The tokens of words; forgets them all when it has too many."""
+    """The token numbers of words, as the bytes of 32-bit integers; forgets them all when it has too many."""
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
@@ -54,7 +56,11 @@ class WordPieces(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         new = list(words.difference(self))
-        self.update(zip(new, self.processor.encode(new, num_threads=1)))
+        self.update((word, array("i", pieces).tobytes()) for word, pieces in zip(new, self.processor.encode(new, num_threads=1)))
+
+    def tokens(self, words: list[str]) -> np.ndarray:
+        """The start and the tokens of words learned before."""
+        return np.frombuffer(b"".join((BEFORE_ALL, *map(self.__getitem__, words))), np.int32) + 1
 
 
 def token_numbers(text: Column, tokenizer: bytes) -> Column:
@@ -68,7 +74,7 @@ def token_numbers(text: Column, tokenizer: bytes) -> Column:
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 lines = [(text.as_py() or "").lower().split() for text in texts[at : at + TEXTS_AT_ONCE]]
                 known.learn(set(chain.from_iterable(lines)))
-                parts += [np.fromiter(chain((START - 1,), chain.from_iterable(map(known.__getitem__, line))), np.int32) + 1 for line in lines]
+                parts += map(known.tokens, lines)
             ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]))
 
