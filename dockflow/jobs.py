@@ -32,6 +32,7 @@ from dockflow.operators import (
     models,
     neighbours,
     quality,
+    rebalancing,
     recovery,
     sequences,
     silver,
@@ -332,6 +333,12 @@ def empty_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.empty_station_alternatives(spark, _station_hours(spark, data_dir), station_directory(spark, data_dir))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bikes to move between which stations so that all are filled alike."""
+    use_utc(spark)
+    return rebalancing.rebalancing_plan(spark, station_latest_status(spark, data_dir), station_directory(spark, data_dir))
+
+
 # ---- manifests and requests -------------------------------------------------------------
 
 
