@@ -41,7 +41,7 @@ from dockflow.operators import (
 )
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
-from dockflow.session import use_utc, work_dir
+from dockflow.session import limit_scan_tasks, use_utc, work_dir
 from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table, stage, write_hour_files
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
@@ -56,6 +56,11 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_polls")
 
 
+def _poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_scan_tasks(spark)
+    return stream_table(spark, data_dir, "station_polls")
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_readings")
 
@@ -671,7 +676,7 @@ def station_status_stream_silver(spark: SparkSession, data_dir: str) -> DataFram
     """Stream station polls into the silver station table."""
     use_utc(spark)
     root = work_dir(spark, "silver_stream")
-    polls = stream_table(spark, data_dir, "station_polls")
+    polls = _poll_stream(spark, data_dir)
     silver_stream.start_silver_stream(polls, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return medallion.read_day_table(spark, f"{root}/table")
 
@@ -680,7 +685,7 @@ def hourly_availability_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly station availability from the poll stream."""
     use_utc(spark)
     root = work_dir(spark, "hourly_stream")
-    polls = stream_table(spark, data_dir, "station_polls")
+    polls = _poll_stream(spark, data_dir)
     hourly_stream.start_hourly_stream(polls, f"{root}/partials", f"{root}/checkpoint").awaitTermination()
     return hourly_stream.read_hourly(spark, f"{root}/partials")
 

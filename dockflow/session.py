@@ -20,6 +20,22 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+#: Most bytes of files that one task reads when rows are stored as densely as station polls.
+DENSE_SCAN_BYTES = 32 * 1024 * 1024
+
+
+def limit_scan_tasks(spark: SparkSession, most: int = DENSE_SCAN_BYTES) -> None:
+    """Let one task read at most ``most`` bytes of files; a session that asks for less keeps its own limit.
+
+    Columns that repeat a lot take many times their stored size as rows, and a
+    task's sorts and partial groups can hold all rows that it reads.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    now = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    if now > most:
+        spark.conf.set(key, str(most))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
