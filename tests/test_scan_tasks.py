@@ -40,3 +40,19 @@ def test_the_silver_stream_sorts_few_files_per_task(spark, polls_dir):
     streamed = jobs.station_status_stream_silver(spark, polls_dir)
     assert streamed.count() == N_FILES
     assert len(streamed.inputFiles()) >= 5  # each task writes a file of its own
+
+
+@pytest.mark.parametrize(
+    "job, n_rows",
+    [
+        ("station_reports_deduplicated", N_FILES),
+    ],
+)
+def test_polls_are_grouped_from_few_files_per_task(spark, polls_dir, job, n_rows):
+    context = spark.sparkContext
+    context.setJobGroup(polls_dir, job)
+    assert len(getattr(jobs, job)(spark, polls_dir).collect()) == n_rows
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(polls_dir) for s in tracker.getJobInfo(j).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) >= 5
