@@ -46,6 +46,7 @@ def test_the_silver_stream_sorts_few_files_per_task(spark, polls_dir):
     "job, n_rows",
     [
         ("station_reports_deduplicated", N_FILES),
+        ("station_day_completeness", 1),
     ],
 )
 def test_polls_are_grouped_from_few_files_per_task(spark, polls_dir, job, n_rows):
