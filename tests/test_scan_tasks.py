@@ -47,6 +47,7 @@ def test_the_silver_stream_sorts_few_files_per_task(spark, polls_dir):
     [
         ("station_reports_deduplicated", N_FILES),
         ("station_day_completeness", 1),
+        ("station_hourly_snapshots", 330),  # full hours from 2026-02-25 07:00 to 2026-03-11 00:00
     ],
 )
 def test_polls_are_grouped_from_few_files_per_task(spark, polls_dir, job, n_rows):
