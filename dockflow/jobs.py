@@ -41,7 +41,7 @@ from dockflow.operators import (
 )
 from dockflow.plans import compaction, incremental, medallion
 from dockflow.schemas import BRONZE_STATION_STATUS, BRONZE_SYSTEM_ALERTS, BRONZE_WEATHER, FEED_DOCUMENTS
-from dockflow.session import limit_scan_tasks, use_utc, work_dir
+from dockflow.session import limit_scan_tasks, split_shuffles, use_utc, work_dir
 from dockflow.sinks.tables import append_partitioned, read_partitioned, register_table, replace_table, stage, write_hour_files
 from dockflow.sources.documents import partition_file_listing as _listing
 from dockflow.sources.manifests import feed_manifest_scan as _manifest_scan
@@ -54,7 +54,9 @@ from dockflow.streaming import silver as silver_stream
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_scan_tasks(spark)
-    return read_table(spark, data_dir, "station_polls")
+    polls = read_table(spark, data_dir, "station_polls")
+    split_shuffles(spark, polls)
+    return polls
 
 
 def _poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -36,6 +36,21 @@ def limit_scan_tasks(spark: SparkSession, most: int = DENSE_SCAN_BYTES) -> None:
         spark.conf.set(key, str(most))
 
 
+def split_shuffles(spark: SparkSession, rows: DataFrame) -> None:
+    """Split shuffles into at least as many parts as there are tasks that read ``rows``.
+
+    Where most groups have a single row, the tasks after a shuffle hold as much
+    as those before it, so their number has to grow with the input too. Adaptive
+    execution merges parts that turn out small; a session that asks for more
+    parts keeps its own number.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, rows.rdd.getNumPartitions())
+    if parts > int(spark.conf.get(key, None) or usual):
+        spark.conf.set(key, str(parts))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

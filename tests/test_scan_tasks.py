@@ -7,10 +7,11 @@ import os
 import pytest
 
 from dockflow import jobs
-from dockflow.session import limit_scan_tasks
+from dockflow.session import limit_scan_tasks, split_shuffles
 from tests.rows import poll, polls_df
 
 LIMIT = "spark.sql.files.maxPartitionBytes"
+PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 N_FILES = 40
 REPORTED = 1772000000
 
@@ -58,3 +59,43 @@ def test_polls_are_grouped_from_few_files_per_task(spark, polls_dir, job, n_rows
     tracker = context.statusTracker()
     stages = [s for j in tracker.getJobIdsForGroup(polls_dir) for s in tracker.getJobInfo(j).stageIds]
     assert max(tracker.getStageInfo(s).numTasks for s in stages) >= 5
+
+
+@pytest.fixture()
+def unmerged_parts(spark):
+    """Two parts a shuffle unless a job asks for more, and none of them merged for being small."""
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    spark.conf.unset(PARTS)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+    spark.conf.unset(PARTS)
+
+
+def test_reports_are_grouped_in_as_many_tasks_as_read_them(spark, polls_dir, unmerged_parts):
+    context = spark.sparkContext
+    context.setJobGroup(polls_dir, "shuffled")
+    [row] = jobs.station_day_completeness(spark, polls_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert (row.n_hours, row.n_polls, row.n_reports) == (1, N_FILES, N_FILES)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(polls_dir) for s in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert len([n for n in tasks if n >= 5]) == 2  # one stage reads the polls, the next counts each report
+
+
+def test_a_larger_number_of_parts_of_the_session_stays(spark, polls_dir, unmerged_parts):
+    polls = spark.read.parquet(os.path.join(polls_dir, "station_polls.parquet"))
+    spark.conf.set(PARTS, "500")
+    split_shuffles(spark, polls)
+    assert spark.conf.get(PARTS) == "500"
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    split_shuffles(spark, polls)
+    assert spark.conf.get(PARTS) == "600"
