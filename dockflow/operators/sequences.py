@@ -159,8 +159,9 @@ def station_hourly_snapshots(silver: DataFrame, first: dt.datetime, last: dt.dat
 
     Reports are first reduced to the one that counts for the next full hour, as
     in the current-state table: the newest, ties to the latest folder hour, then
-    the fewest bikes, docks and e-bikes, nulls last. A gap repeats the report
-    before it, so the ordered step holds one row per station and hour.
+    the fewest bikes, docks and e-bikes, nulls last. Each of these is
+    repeated until the hour before the next one, so the ordered step holds at
+    most one row per station and hour, and none for the gaps.
     """
     counts = ["bikes_available", "docks_available", "ebikes_available"]
     ranked = [F.struct(F.col(c).isNull(), F.col(c)) for c in counts]
@@ -173,10 +174,11 @@ def station_hourly_snapshots(silver: DataFrame, first: dt.datetime, last: dt.dat
         .groupBy("station_id", "snapshot_at")
         .agg(F.min_by(F.struct("reported_at", *counts), order).alias("latest"))
     )
-    hours = F.sequence(F.min("snapshot_at"), utc_literal(last), F.expr("INTERVAL 1 HOUR"))
-    grid = latest.groupBy("station_id").agg(hours.alias("hours")).select("station_id", F.explode("hours").alias("snapshot_at"))
-    so_far = F.last("latest", ignorenulls=True).over(Window.partitionBy("station_id").orderBy("snapshot_at"))
-    series = grid.join(latest, ["station_id", "snapshot_at"], "left").withColumn("latest", so_far)
+    following = F.lead("snapshot_at").over(Window.partitionBy("station_id").orderBy("snapshot_at"))
+    until = F.coalesce(following - F.expr("INTERVAL 1 HOUR"), utc_literal(last))
+    series = latest.withColumn("until", until).select(
+        "station_id", "latest", F.explode(F.sequence("snapshot_at", "until", F.expr("INTERVAL 1 HOUR"))).alias("snapshot_at")
+    )
     return series.select(
         "station_id",
         "snapshot_at",

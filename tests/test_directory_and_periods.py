@@ -146,6 +146,14 @@ def test_snapshots_repeat_the_latest_report_until_the_next(spark):
     assert sorted(got) == [("1", 10, 1, 9000), ("1", 11, 2, 0), ("1", 12, 3, 3599), ("1", 13, 3, 7199), ("2", 13, 4, 3500)]
 
 
+def test_snapshots_fill_a_gap_between_two_reports(spark):
+    reports = [poll("1", H10, 1, 0, 0), poll("1", H10 + 4 * 3600, 2, 0, 0)]
+    at = dt.datetime(2026, 2, 8, 10)
+    found = sequences.station_hourly_snapshots(clean_station_status(polls_df(spark, reports)), at, at + dt.timedelta(hours=5))
+    got = sorted((r["snapshot_at"].hour, r["bikes_available"], r["age_seconds"]) for r in found.collect())
+    assert got == [(10, 1, 0), (11, 1, 3600), (12, 1, 7200), (13, 1, 10800), (14, 2, 0), (15, 2, 3600)]
+
+
 def test_field_drift_tells_types_apart_at_any_depth(spark):
     body = {"a": [1, 2.0, None, {"b": True}], "c.d": {"e": "x"}, "f": [[]]}
     docs = documents_df(

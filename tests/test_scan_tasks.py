@@ -99,3 +99,14 @@ def test_a_larger_number_of_parts_of_the_session_stays(spark, polls_dir, unmerge
     spark.conf.set("spark.sql.shuffle.partitions", "600")
     split_shuffles(spark, polls)
     assert spark.conf.get(PARTS) == "600"
+
+
+def test_snapshots_read_the_polls_once(spark, polls_dir):
+    context = spark.sparkContext
+    context.setJobGroup(polls_dir, "snapshots")
+    assert len(jobs.station_hourly_snapshots(spark, polls_dir).collect()) == 330
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(polls_dir) for s in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert len([n for n in tasks if n >= 5]) == 1  # later stages have few rows and so one task
